@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import customers, sales
+from shoplake.operators import keys
+from shoplake.plans import audits, customers, feed_checks, load, sales
+from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
+from shoplake.session import new_work_dir
+from shoplake.sources.feed import FEED_TABLES, read_feed
 
 
 def _data(spark: SparkSession, feed_dir: str) -> ShopData:
@@ -177,3 +181,219 @@ def cumulative_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
 def cumulative_customers_text_order(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer growth per quarter on the text-sorted first purchase."""
     return customers.cumulative_customers(_data(spark, feed_dir), text_order=True)
+
+
+# Audits --------------------------------------------------------------------
+
+
+def _feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    return read_feed(spark, feed_dir, name)
+
+
+def audit_category_parent(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Categories whose parent does not exist."""
+    return audits.audit_category_parent(_feed(spark, feed_dir, "category"))
+
+
+def audit_empty_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Categories no product is filed under."""
+    return audits.audit_empty_category(_feed(spark, feed_dir, "category"), _feed(spark, feed_dir, "product"))
+
+
+def audit_one_per_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders with several deliveries or several payments."""
+    return audits.audit_one_per_order(_feed(spark, feed_dir, "delivery"), _feed(spark, feed_dir, "payment"))
+
+
+def audit_delivery_cost(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Delivery types charged more than one cost."""
+    return audits.audit_delivery_cost(_feed(spark, feed_dir, "delivery"))
+
+
+def audit_delivery_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Deliveries not dated after their dispatch."""
+    return audits.audit_delivery_dates(_feed(spark, feed_dir, "delivery"))
+
+
+def audit_delivery_status(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Deliveries whose status disagrees with their dates."""
+    return audits.audit_delivery_status(_feed(spark, feed_dir, "delivery"))
+
+
+def audit_text_length(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Values longer than their declared length, per table and column."""
+    return audits.audit_text_length(audits.read_tables(spark, feed_dir, audits.DECLARED_LENGTHS))
+
+
+def audit_card_format(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Card numbers or cvvs of the wrong shape, without their text."""
+    return audits.audit_card_format(_feed(spark, feed_dir, "payment"))
+
+
+def date_parse_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Unparseable dates per date column."""
+    return audits.date_parse_audit(audits.read_tables(spark, feed_dir, audits.DATE_COLUMNS))
+
+
+# Single load rules -----------------------------------------------------------
+
+
+def row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows per feed table."""
+    return feed_checks.row_counts(audits.read_tables(spark, feed_dir, FEED_TABLES))
+
+
+def type_conform(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The product feed cast to its declared types, with the first failing column."""
+    return feed_checks.type_conform(_feed(spark, feed_dir, "product"))
+
+
+def not_null_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Shopper rows missing a required value."""
+    return feed_checks.not_null_check(_feed(spark, feed_dir, "shopper"))
+
+
+def enum_check(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Statuses and types outside their allowed lists."""
+    return feed_checks.enum_check(audits.read_tables(spark, feed_dir, ["purchase", "delivery", "payment"]))
+
+
+def primary_key_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First purchase row per order id."""
+    return feed_checks.primary_key_dedup(_feed(spark, feed_dir, "purchase"))
+
+
+def composite_key_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First order line per order and product."""
+    return feed_checks.composite_key_dedup(_feed(spark, feed_dir, "order_line"))
+
+
+def unique_keys_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Shopper rows accepted first-come on id, email and phone."""
+    return feed_checks.unique_keys_dedup(_feed(spark, feed_dir, "shopper"))
+
+
+def existing_key_reject(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Purchase rows of drops after the 24th whose order id the first 24 drops did not store."""
+    return feed_checks.existing_key_reject(_feed(spark, feed_dir, "purchase"))
+
+
+def fk_filter(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Purchases whose customer exists."""
+    return feed_checks.fk_filter(_feed(spark, feed_dir, "purchase"), _feed(spark, feed_dir, "shopper"))
+
+
+def fk_filter_multi(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines whose order and product exist."""
+    return feed_checks.fk_filter_multi(
+        _feed(spark, feed_dir, "order_line"), _feed(spark, feed_dir, "purchase"), _feed(spark, feed_dir, "product")
+    )
+
+
+def _raw_by_stored_name(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    return feed_checks.feed_by_stored_name(audits.read_tables(spark, feed_dir, FEED_TABLES))
+
+
+def fk_cascade(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows kept by the eight foreign-key filters applied in dependency order."""
+    return keys.fk_cascade(_raw_by_stored_name(spark, feed_dir))
+
+
+def fk_drop_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows per table before and after the foreign-key cascade."""
+    return keys.fk_drop_report(_raw_by_stored_name(spark, feed_dir))
+
+
+# Loads ---------------------------------------------------------------------
+#
+# Each load job writes into a fresh folder under the session's shared
+# checkpoint folder, so it starts from empty tables as its description says.
+
+
+def _fresh_store(spark: SparkSession, label: str) -> str:
+    return new_work_dir(spark, label)
+
+
+def _load_and_read(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    target = _fresh_store(spark, f"load-{table}")
+    load.load_feed(spark, feed_dir, target, tables=[table])
+    return TableStore(spark, target).read(table)
+
+
+def load_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored customer table after validating the shopper feed."""
+    return _load_and_read(spark, feed_dir, "customer")
+
+
+def load_suppliers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored supplier table after validating the merchant feed."""
+    return _load_and_read(spark, feed_dir, "supplier")
+
+
+def load_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored category table."""
+    return _load_and_read(spark, feed_dir, "category")
+
+
+def load_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored product table, suppliers and categories loaded first."""
+    return _load_and_read(spark, feed_dir, "product")
+
+
+def load_adverts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored advertisement table, products loaded first."""
+    return _load_and_read(spark, feed_dir, "advertisement")
+
+
+def load_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored orders table, customers loaded first."""
+    return _load_and_read(spark, feed_dir, "orders")
+
+
+def load_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored order_details table, orders and products loaded first."""
+    return _load_and_read(spark, feed_dir, "order_details")
+
+
+def load_deliveries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored delivery table, orders loaded first."""
+    return _load_and_read(spark, feed_dir, "delivery")
+
+
+def load_payments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored transactions table, orders loaded first."""
+    return _load_and_read(spark, feed_dir, "transactions")
+
+
+def load_all_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The whole load into empty tables: rows read, accepted and rejected per table."""
+    return load.load_feed(spark, feed_dir, _fresh_store(spark, "load-all"))
+
+
+def load_all_tables_original_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The whole load with foreign keys filtered on the raw batch first, as the original loader did."""
+    return load.load_feed(spark, feed_dir, _fresh_store(spark, "load-all-original"), compat=True)
+
+
+def reject_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every row the whole load rejects, with its first failing rule and column."""
+    target = _fresh_store(spark, "load-rejects")
+    load.load_feed(spark, feed_dir, target)
+    return load.reject_log(TableStore(spark, target))
+
+
+def reject_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rejected rows counted per table, rule and column."""
+    return load.reject_summary(reject_log(spark, feed_dir))
+
+
+def catalog_scan(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored tables after a full load, each read whole: column and row counts."""
+    target = _fresh_store(spark, "load-catalog")
+    load.load_feed(spark, feed_dir, target)
+    return load.catalog_scan(TableStore(spark, target))
+
+
+def incremental_batch_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The feed loaded drop by drop: rows read and accepted per table and drop."""
+    return load.load_drops(spark, feed_dir, _fresh_store(spark, "load-drops"))

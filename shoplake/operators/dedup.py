@@ -27,20 +27,6 @@ def first_row_per_key(df: DataFrame, keys: list[str], order_by: str = "line_no")
     return df.groupBy(*keys).agg(packed).select(*keys, F.col(f"_first.{order_by}"), *[F.col(f"_first.{c}") for c in others])
 
 
-def first_per_key_flags(df: DataFrame, key: str, seq: str, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: true on the row holding the smallest ``seq`` of its ``key``.
-
-    ``seq`` values must be unique. Rows with a null key are never first.
-    """
-    firsts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(seq).alias("_first_seq"))
-    )
-    out = df.join(firsts, on=key, how="left")
-    return out.withColumn(flag, F.coalesce(F.col("_first_seq") == F.col(seq), F.lit(False))).drop("_first_seq")
-
-
 def first_come_accept(
     rows: DataFrame,
     id_col: str,
@@ -64,11 +50,13 @@ def first_come_accept(
     The smallest open row is always accepted, so every round settles at least
     one row and the loop ends; on real data a few rounds settle everything.
     Each round's open rows are checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor recomputes one round only.
+    a round's winners are derived from one checkpoint, lineage stays short and
+    a lost executor recomputes one round only.
 
     Returns ``id_col`` and ``seq_col`` of the accepted rows.
     """
-    open_rows = rows.select(id_col, seq_col, *key_cols)
+    cols = list(dict.fromkeys([id_col, seq_col, *key_cols]))
+    open_rows = rows.select(*cols)
     accepted_parts: list[DataFrame] = []
     while True:
         scored = open_rows
@@ -79,16 +67,14 @@ def first_come_accept(
             lambda a, b: a & b,
             [F.col(k).isNull() | (F.col(f"_min_{k}") == F.col(seq_col)) for k in key_cols],
         )
-        winners = scored.where(is_first).select(id_col, seq_col, *key_cols)
-        if checkpoint:
-            winners = winners.checkpoint(eager=True)
-        accepted_parts.append(winners.select(id_col, seq_col))
+        winners = scored.where(is_first).select(*cols)
+        accepted_parts.append(winners.select(*dict.fromkeys([id_col, seq_col])))
 
         remaining = open_rows.join(winners.select(id_col), on=id_col, how="left_anti")
         for k in key_cols:
             taken = winners.where(F.col(k).isNotNull()).select(k).distinct()
             remaining = remaining.join(taken, on=k, how="left_anti")
-        open_rows = remaining.select(id_col, seq_col, *key_cols)
+        open_rows = remaining.select(*cols)
         if checkpoint:
             open_rows = open_rows.checkpoint(eager=True)
         if open_rows.isEmpty():

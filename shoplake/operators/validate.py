@@ -196,9 +196,9 @@ def validate(
     by a raw-feed cascade), that verdict is used and ranks before every other rule.
 
     Returns the typed columns plus ``line_no``, ``_load_no``, ``rule`` and
-    ``column_name`` (both null for an accepted row). The checked rules are
-    checkpointed once, because both the accepted and the rejected rows are read
-    from them.
+    ``column_name`` (both null for an accepted row), already materialized. The
+    checked rules are cached while the keys are resolved, because both the
+    candidates and the final decision read them.
     """
     t = typed_rows(rows, spec)
     fk_first = foreign_key_rejects is not None
@@ -216,14 +216,21 @@ def validate(
         cond = F.col(col).isNotNull()
         rule = F.when(cond, F.lit(name)) if rule is None else F.when(cond, F.lit(name)).otherwise(rule)
     t = t.withColumn("_pre_rule", rule).withColumn("_pre_col", F.coalesce(*[F.col(c) for _, c in order]))
-    t = t.drop("_type_col", "_fk_col", "_nn_col", "_enum_col").checkpoint(eager=True)
+    # Read twice (candidates, then the final join); cached, and recomputed
+    # from the feed if an executor holding it is lost.
+    t = t.drop("_type_col", "_fk_col", "_nn_col", "_enum_col").persist()
 
     key_rejects = resolve_keys(t.where(F.col("_pre_rule").isNull()), spec, stored)
-    out = t.join(key_rejects, on="line_no", how="left")
-    return out.select(
+    decided = t.join(key_rejects, on="line_no", how="left").select(
         "line_no",
         "_load_no",
         *spec.column_names,
         F.coalesce("_pre_rule", "_key_rule").alias("rule"),
         F.coalesce("_pre_col", "_key_col").alias("column_name"),
     )
+    # Materialized in the shared checkpoint folder: the caller writes accepted
+    # and rejected rows from it, and writing a table must not re-run a plan
+    # that reads that same table.
+    decided = decided.checkpoint(eager=True)
+    t.unpersist()
+    return decided

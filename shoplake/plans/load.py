@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.keys import cascade_flags
 from shoplake.operators.validate import validate
-from shoplake.plans.store import LOAD_LOG, LOAD_LOG_SCHEMA, REJECT_LOG, TableStore
+from shoplake.plans.store import LOAD_LOG, REJECT_LOG, TableStore
 from shoplake.sources.feed import read_feed_rows
 from shoplake.spec import TABLES, TableSpec, with_parents
 
@@ -59,15 +59,13 @@ def load_tables(
     store.create_tables()
     rows = {name: df.withColumn("_load_no", load_no.cast("int")) for name, df in feed.items()}
     fk_flags = cascade_flags(rows) if compat else None
+    has_earlier = any(n < first_load for n in store.completed_loads())
     counts: list[tuple[str, int, int, int]] = []
     for spec in specs:
         parents = {fk.column: store.read(fk.parent, with_load=True) for fk in spec.foreign_keys}
-        stored = store.read(spec.name, before=first_load)
+        stored = store.read(spec.name, before=first_load) if has_earlier else None
         fk_rejects = fk_flags[spec.name].where(F.col("_fk_col").isNotNull()) if compat else None
-        # Checkpointed rather than cached: writing to a table re-caches every
-        # cached plan that reads it, and the decision must not change while
-        # its accepted and rejected rows are written.
-        decided = validate(rows[spec.name], spec, parents, stored, fk_rejects).checkpoint(eager=True)
+        decided = validate(rows[spec.name], spec, parents, stored, fk_rejects)
         store.write(
             spec.name,
             decided.where(F.col("rule").isNull()).select(*spec.column_names, F.col("_load_no").alias("load_no")),
@@ -194,15 +192,3 @@ def catalog_scan(store: TableStore) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-__all__ = [
-    "LOAD_LOG_SCHEMA",
-    "catalog_scan",
-    "load_counts",
-    "load_drops",
-    "load_feed",
-    "load_one_drop",
-    "load_tables",
-    "reject_log",
-    "reject_summary",
-]
