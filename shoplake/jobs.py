@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import keys
-from shoplake.plans import audits, customers, feed_checks, load, sales
+from shoplake.plans import audits, customers, feed_checks, load, report, sales
 from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
 from shoplake.session import new_work_dir
@@ -397,3 +397,21 @@ def catalog_scan(spark: SparkSession, feed_dir: str) -> DataFrame:
 def incremental_batch_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The feed loaded drop by drop: rows read and accepted per table and drop."""
     return load.load_drops(spark, feed_dir, _fresh_store(spark, "load-drops"))
+
+
+# Reports -------------------------------------------------------------------
+
+
+def report_export(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The nine report results of the latest year, written under a fresh folder."""
+    return report.report_export(spark, feed_dir, _fresh_store(spark, "report"))
+
+
+def load_and_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The scheduled full run: load every feed, then report from the stored tables."""
+    return report.load_and_report(spark, feed_dir, _fresh_store(spark, "load-and-report"))
+
+
+def monthly_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The monthly job over every drop: load it, then report on the stored tables."""
+    return report.monthly_refresh(spark, feed_dir, _fresh_store(spark, "monthly"))

@@ -180,12 +180,19 @@ class ShopData:
         return cls(lambda name: frames[name])
 
     @classmethod
-    def from_store(cls, store) -> "ShopData":
-        """The validated stored tables of a :class:`shoplake.plans.store.TableStore`."""
+    def from_store(cls, store, upto: int | None = None) -> "ShopData":
+        """The validated stored tables of a :class:`shoplake.plans.store.TableStore`.
+
+        ``upto`` keeps the loads up to that number: the tables as they stood
+        after that load.
+        """
+
+        def read(name: str) -> DataFrame:
+            return store.read(name, upto=upto)
 
         def load(name: str) -> DataFrame:
             if name == "orders":
-                o = store.read("orders")
+                o = read("orders")
                 return o.select(
                     "order_id",
                     "customer_id",
@@ -195,9 +202,9 @@ class ShopData:
                     "status_of_order",
                 )
             if name == "lines":
-                return store.read("order_details").select("order_id", "product_id", F.col("quantity").cast("bigint").alias("quantity"))
+                return read("order_details").select("order_id", "product_id", F.col("quantity").cast("bigint").alias("quantity"))
             if name == "products":
-                return store.read("product").select(
+                return read("product").select(
                     "product_id",
                     "supplier_id",
                     "category_id",
@@ -205,11 +212,11 @@ class ShopData:
                     F.col("rating").cast("double").alias("rating"),
                 )
             if name == "customers":
-                return store.read("customer").select("customer_id", "customer_city", "date_of_birth")
+                return read("customer").select("customer_id", "customer_city", "date_of_birth")
             if name == "categories":
-                return store.read("category").select("category_id", "category_name", "parent_category_id")
+                return read("category").select("category_id", "category_name", "parent_category_id")
             if name == "deliveries":
-                return store.read("delivery").select(
+                return read("delivery").select(
                     "delivery_id", "order_id", "delivery_type", "dispatched_date", "delivered_date",
                     "delivery_status", F.col("delivery_cost").cast("double").alias("delivery_cost"),
                 )

@@ -3,12 +3,13 @@
 Jobs that cut lineage (``DataFrame.checkpoint``) or keep state between runs
 write under the folder the cluster names in ``spark.checkpoint.dir``. That
 folder must be on shared storage, so every executor and a restarted driver see
-the same files. The library never invents a machine-local folder: a caller that
-runs without a checkpoint folder (a unit test, say) sets one first.
+the same files. The library never invents a machine-local folder on a cluster;
+only a local-mode session without the setting gets a temporary one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,19 @@ def build_session(master: str | None = None, app_name: str = "shoplake", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state, from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job state, from the session settings.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage; without it
+    the job stops. Only a local-mode session, where driver and executors share
+    one machine, falls back to a fresh temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that keep state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that keep state"
+            )
+        root = tempfile.mkdtemp(prefix="shoplake-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
