@@ -91,6 +91,11 @@ def quarterly_growth(cohorts: DataFrame) -> DataFrame:
         .groupBy(F.year("first_purchase_date").alias("year"), F.quarter("first_purchase_date").alias("_q"))
         .agg(F.sum("new_customers").cast("bigint").alias("cust_quarter"))
     )
+    return running_growth(per_q)
+
+
+def running_growth(per_q: DataFrame) -> DataFrame:
+    """Labels per-quarter counts (``year``, ``_q``, ``cust_quarter``) and adds the running total."""
     w = Window.orderBy("year", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_q.select(
         F.col("year").cast("int").alias("year"),

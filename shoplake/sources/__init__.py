@@ -1 +1 @@
-"""Readers for the raw feed and for CSV drops."""
+"""Readers for the raw feed (Parquet) and for the feed's CSV files."""
