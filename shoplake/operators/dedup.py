@@ -47,6 +47,9 @@ def first_come_accept(
     2. each open row sharing a key with a row just accepted is rejected;
     3. repeat until no row is open.
 
+    Rows that share no key value with another row are accepted up front, so
+    the rounds only see the contested rows.
+
     The smallest open row is always accepted, so every round settles at least
     one row and the loop ends; on real data a few rounds settle everything.
     Each round's open rows are checkpointed to the shared checkpoint folder, so
@@ -56,9 +59,19 @@ def first_come_accept(
     Returns ``id_col`` and ``seq_col`` of the accepted rows.
     """
     cols = list(dict.fromkeys([id_col, seq_col, *key_cols]))
-    open_rows = rows.select(*cols)
-    accepted_parts: list[DataFrame] = []
-    while True:
+    # A row sharing no key value with any other row is accepted whatever the
+    # order; only rows in a contested key group go through the rounds.
+    flagged = rows.select(*cols)
+    for k in key_cols:
+        sizes = rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(f"_n_{k}"))
+        flagged = flagged.join(sizes, on=k, how="left")
+    contested = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_n_{k}") > 1, F.lit(False)) for k in key_cols])
+    flagged = flagged.withColumn("_contested", contested)
+    if checkpoint:
+        flagged = flagged.checkpoint(eager=True)
+    accepted_parts: list[DataFrame] = [flagged.where(~F.col("_contested")).select(*dict.fromkeys([id_col, seq_col]))]
+    open_rows = flagged.where(F.col("_contested")).select(*cols)
+    while not open_rows.isEmpty():
         scored = open_rows
         for k in key_cols:
             mins = open_rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(seq_col).alias(f"_min_{k}"))
@@ -77,6 +90,4 @@ def first_come_accept(
         open_rows = remaining.select(*cols)
         if checkpoint:
             open_rows = open_rows.checkpoint(eager=True)
-        if open_rows.isEmpty():
-            break
     return reduce(DataFrame.unionByName, accepted_parts)

@@ -101,11 +101,19 @@ class TableStore:
         return ["load_no", "table_name"] if name == REJECT_LOG else ["load_no"]
 
     def write(self, name: str, df: DataFrame) -> None:
-        """Replaces the partitions present in ``df`` (``load_no``, and ``table_name`` for the reject log)."""
+        """Replaces the partitions present in ``df`` (``load_no``, and ``table_name`` for the reject log).
+
+        The rebalance hint lets adaptive execution shuffle rows by partition
+        value into evenly sized tasks, splitting a large drop over several
+        tasks and packing small ones together, so a load of many drops writes
+        a few files per partition instead of one per task and partition.
+        """
+        cols = self.partition_columns(name)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *cols)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_columns(name))
+            .partitionBy(*cols)
             .parquet(self.path(name))
         )
 
