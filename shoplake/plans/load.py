@@ -86,7 +86,7 @@ def load_tables(
 def _record(store: TableStore, counts: list[tuple[str, int, int, int]], loads: list[int], specs: list[TableSpec]) -> None:
     """Writes the load log, one row per table and load, zero where a load had no rows."""
     seen = {(t, n): (r, a) for t, n, r, a in counts}
-    rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in loads for s in specs]
+    rows = [(*seen.get((s.name, n), (0, 0)), n, s.name) for n in loads for s in specs]
     if rows:
         schema = store.schema(LOAD_LOG)
         store.write(LOAD_LOG, store.spark.createDataFrame(rows, schema))

@@ -12,7 +12,10 @@ Beside the nine tables the store keeps:
 * ``_reject_log``: one row per rejected input row (table, line_no, rule,
   column) and never any row values, so card numbers cannot leak;
 * ``_load_log``: rows read and accepted per table and load, written last, so a
-  load is complete exactly when it appears there.
+  load is complete exactly when it appears there. Like the reject log it is
+  partitioned by load and table, so loads of different tables under one load
+  number (a stream adding orders to drops whose customers are stored) keep
+  each other's entries.
 """
 
 from __future__ import annotations
@@ -54,15 +57,14 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def schema(self, name: str) -> T.StructType:
-        if name == REJECT_LOG:
-            # Partitioned by load and table, so each table's rejects of a load
+        if name in (REJECT_LOG, LOAD_LOG):
+            # Partitioned by load and table, so each table's entries of a load
             # are replaced on their own.
-            fields = [f for f in REJECT_SCHEMA.fields if f.name != "table_name"]
+            base = REJECT_SCHEMA if name == REJECT_LOG else LOAD_LOG_SCHEMA
+            fields = [f for f in base.fields if f.name != "table_name"]
             return T.StructType(
                 fields + [T.StructField("load_no", T.IntegerType()), T.StructField("table_name", T.StringType())]
             )
-        elif name == LOAD_LOG:
-            base = LOAD_LOG_SCHEMA
         else:
             base = TABLES_BY_NAME[name].schema
         return T.StructType(base.fields + [T.StructField("load_no", T.IntegerType())])
@@ -98,7 +100,7 @@ class TableStore:
 
     @staticmethod
     def partition_columns(name: str) -> list[str]:
-        return ["load_no", "table_name"] if name == REJECT_LOG else ["load_no"]
+        return ["load_no", "table_name"] if name in (REJECT_LOG, LOAD_LOG) else ["load_no"]
 
     def write(self, name: str, df: DataFrame) -> None:
         """Replaces the partitions present in ``df`` (``load_no``, and ``table_name`` for the reject log).

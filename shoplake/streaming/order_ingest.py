@@ -1,7 +1,8 @@
 """Orders and order lines ingested from streams of monthly drops into the stored tables.
 
 The store first holds the accepted customers and products (with the
-suppliers and categories they need) as load 0. Each micro-batch then runs the
+suppliers and categories they need), each under the number of the drop it
+came in. Each micro-batch then runs the
 load rules on the purchase and order-line rows it carries, with each row's
 ``batch_no`` as its load number (see :func:`shoplake.plans.load.load_tables`):
 typed reading, foreign keys against accepted customers and products and
@@ -28,18 +29,26 @@ from shoplake.spec import TABLES_BY_NAME, with_parents
 from shoplake.streaming.drops import ORDER_LINE_SCHEMA, PURCHASE_SCHEMA, purchase_and_lines, rows_of, run_to_end
 
 STREAMED = [TABLES_BY_NAME["orders"], TABLES_BY_NAME["order_details"]]
-STATIC_LOAD = 0
 
 
 def load_static_parents(spark: SparkSession, feed_dir: str, store: TableStore) -> None:
-    """Loads customers and products (and their parents) from the feed as load 0, once."""
+    """Loads customers and products (and their parents) from the feed, once.
+
+    They are loaded as the drop-by-drop load stores them: each accepted row
+    keeps its drop number as its load number, so an order only finds a
+    customer that had arrived by the order's own drop, exactly as when the
+    drops are loaded one after another.
+    """
     store.create_tables()
-    if STATIC_LOAD in store.completed_loads():
-        return
     specs = with_parents(["customer", "product"])
+    if store.completed_loads():
+        return
     feed = read_feed_tables(spark, feed_dir, specs)
-    counts = load_tables(store, feed, F.lit(STATIC_LOAD), STATIC_LOAD, specs)
-    _record(store, counts, [STATIC_LOAD], specs)
+    drops = sorted(
+        {r["batch_no"] for name in feed for r in feed[name].select("batch_no").distinct().collect()}
+    )
+    counts = load_tables(store, feed, F.col("batch_no"), drops[0], specs)
+    _record(store, counts, drops, specs)
 
 
 def order_ingest_handler(store: TableStore):
