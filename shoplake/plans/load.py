@@ -120,6 +120,23 @@ def load_feed(
     return load_counts(store, n)
 
 
+def load_csv_feed(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
+    """The whole load from the feed's CSV files (``<csv_dir>/<name>.csv``), as :func:`load_feed`.
+
+    Returns ``table_name, rows_read, rows_accepted, rows_rejected`` per table.
+    """
+    from shoplake.sources.csv import read_csv_feed
+
+    specs = list(TABLES)
+    store = TableStore(spark, target)
+    n = next_load_no(store)
+    by_feed = read_csv_feed(spark, csv_dir)
+    feed = {s.name: by_feed[s.feed].dropDuplicates(["line_no"]) for s in specs}
+    counts = load_tables(store, feed, F.lit(n), n, specs)
+    _record(store, counts, [n], specs)
+    return load_counts(store, n)
+
+
 def load_counts(store: TableStore, load_no: int) -> DataFrame:
     """Rows read, accepted and rejected per table in one load."""
     return (
