@@ -13,7 +13,7 @@ status, keys already stored by earlier drops, and first row per key in
 column.
 
 A micro-batch writes only the ``load_no`` partitions of its own drops, with
-dynamic partition overwrite, and the load log last. A micro-batch replayed
+dynamic partition overwrite, and its counts to the ingest log last. A micro-batch replayed
 from the stream checkpoint after a failure therefore replaces exactly what the
 failed attempt wrote: nothing is lost or stored twice.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.load import _record, load_tables, read_feed_tables
-from shoplake.plans.store import TableStore
+from shoplake.plans.store import LOAD_LOG, TableStore
 from shoplake.spec import TABLES_BY_NAME, with_parents
 from shoplake.streaming.drops import ORDER_LINE_SCHEMA, PURCHASE_SCHEMA, purchase_and_lines, rows_of, run_to_end
 
@@ -63,11 +63,29 @@ def order_ingest_handler(store: TableStore):
         if not drops:
             return
         counts = load_tables(store, feed, F.col("batch_no"), drops[0], STREAMED)
-        _record(store, counts, drops, STREAMED)
+        seen = {(t, n): (r, a) for t, n, r, a in counts}
+        rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in drops for s in STREAMED]
+        (
+            store.spark.createDataFrame(rows, store.schema(LOAD_LOG))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_no")
+            .parquet(ingest_log_path(store))
+        )
 
     return handle
 
 
+def ingest_log_path(store: TableStore) -> str:
+    """Rows read and accepted per streamed table and drop, kept apart from the load log.
+
+    The load log marks the drops whose customers and products are stored; the
+    stream's own progress is its checkpoint, and this log only reports counts.
+    """
+    return f"{store.root}/_ingest_log"
+
+
 def stored_order_lines(store: TableStore) -> DataFrame:
     """One row per stored order line with its order's date and status."""
     orders = store.read("orders").select("order_id", "order_date", "status_of_order")
