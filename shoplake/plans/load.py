@@ -44,20 +44,22 @@ def load_tables(
     store: TableStore,
     feed: dict[str, DataFrame],
     load_no: Column,
-    first_load: int,
+    loads: list[int],
     specs: list[TableSpec] | None = None,
     compat: bool = False,
 ) -> list[tuple[str, int, int, int]]:
     """Validates and stores each table of ``feed`` in load order.
 
     ``load_no`` gives each row's load number (a literal for a full load, the
-    drop for drop-by-drop loading); rows stored by loads below ``first_load``
-    are the earlier loads every key is checked against. Returns
+    drop for drop-by-drop loading) and ``loads`` lists them in order. Rows
+    stored by loads below the first are the earlier loads every key is checked
+    against; what the store holds of ``loads`` themselves is replaced. Returns
     ``(table_name, load_no, rows_read, rows_accepted)`` per table and load.
     """
     specs = specs or [s for s in TABLES if s.name in feed]
     store.create_tables()
     rows = {name: df.withColumn("_load_no", load_no.cast("int")) for name, df in feed.items()}
+    first_load = loads[0]
     fk_flags = cascade_flags(rows) if compat else None
     has_earlier = any(n < first_load for n in store.completed_loads())
     counts: list[tuple[str, int, int, int]] = []
@@ -69,12 +71,15 @@ def load_tables(
         store.write(
             spec.name,
             decided.where(F.col("rule").isNull()).select(*spec.column_names, F.col("_load_no").alias("load_no")),
+            loads,
         )
         store.write(
             REJECT_LOG,
             decided.where(F.col("rule").isNotNull()).select(
                 "line_no", "rule", "column_name", F.col("_load_no").alias("load_no"), F.lit(spec.name).alias("table_name")
             ),
+            loads,
+            spec.name,
         )
         per_load = decided.groupBy("_load_no").agg(
             F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("rule").isNull(), 1)).alias("accepted")
@@ -89,7 +94,7 @@ def _record(store: TableStore, counts: list[tuple[str, int, int, int]], loads: l
     rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in loads for s in specs]
     if rows:
         schema = store.schema(LOAD_LOG)
-        store.write(LOAD_LOG, store.spark.createDataFrame(rows, schema))
+        store.write(LOAD_LOG, store.spark.createDataFrame(rows, schema), loads)
 
 
 def next_load_no(store: TableStore) -> int:
@@ -115,7 +120,7 @@ def load_feed(
     store = TableStore(spark, target)
     n = next_load_no(store)
     feed = read_feed_tables(spark, feed_dir, specs)
-    counts = load_tables(store, feed, F.lit(n), n, specs, compat)
+    counts = load_tables(store, feed, F.lit(n), [n], specs, compat)
     _record(store, counts, [n], specs)
     return load_counts(store, n)
 
@@ -132,7 +137,7 @@ def load_csv_feed(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
     n = next_load_no(store)
     by_feed = read_csv_feed(spark, csv_dir)
     feed = {s.name: by_feed[s.feed].dropDuplicates(["line_no"]) for s in specs}
-    counts = load_tables(store, feed, F.lit(n), n, specs)
+    counts = load_tables(store, feed, F.lit(n), [n], specs)
     _record(store, counts, [n], specs)
     return load_counts(store, n)
 
@@ -166,22 +171,13 @@ def load_drops(spark: SparkSession, feed_dir: str, target: str, tables: list[str
         {r["batch_no"] for name in feed for r in feed[name].select("batch_no").distinct().collect()}
     )
     if drops:
-        counts = load_tables(store, feed, F.col("batch_no"), first, specs)
+        counts = load_tables(store, feed, F.col("batch_no"), drops, specs)
         _record(store, counts, drops, specs)
     return store.read(LOAD_LOG, with_load=True).select(
         "table_name", F.col("load_no").alias("batch_no"), "rows_read", "rows_accepted"
     )
 
 
-def load_one_drop(spark: SparkSession, feed_dir: str, target: str, batch_no: int, specs: list[TableSpec] | None = None) -> None:
-    """Loads the rows of one drop as load number ``batch_no``, checked against earlier drops."""
-    specs = specs or list(TABLES)
-    store = TableStore(spark, target)
-    feed = {name: df.where(F.col("batch_no") == batch_no) for name, df in read_feed_tables(spark, feed_dir, specs).items()}
-    counts = load_tables(store, feed, F.lit(batch_no), batch_no, specs)
-    _record(store, counts, [batch_no], specs)
-
-
 def reject_log(store: TableStore) -> DataFrame:
     """Every rejected row of every load: table_name, line_no, rule, column_name."""
     return store.read(REJECT_LOG).select("table_name", "line_no", "rule", "column_name")

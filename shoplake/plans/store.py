@@ -1,7 +1,9 @@
 """The stored tables: one Parquet folder per table, partitioned by load.
 
 Each load writes its accepted rows into the partition ``load_no=<n>`` of every
-table, with dynamic partition overwrite. Rerunning load ``n`` after a stop
+table, with dynamic partition overwrite. A row of nulls marks every partition it
+writes, so one that has no accepted rows any more is replaced too; reading skips
+these marks. Rerunning load ``n`` after a stop
 therefore replaces exactly what the stopped run may have left, and never
 touches rows of other loads, so reruns and restarts end with the same tables
 as one uninterrupted run. Checks against "rows stored by earlier loads" read
@@ -89,7 +91,8 @@ class TableStore:
 
     def read(self, name: str, before: int | None = None, upto: int | None = None, with_load: bool = False) -> DataFrame:
         """A stored table; ``before``/``upto`` keep loads below / up to that number."""
-        df = self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        schema = self.schema(name)
+        df = self.spark.read.schema(schema).parquet(self.path(name)).where(F.col(schema[0].name).isNotNull())
         if before is not None:
             df = df.where(F.col("load_no") < before)
         if upto is not None:
@@ -100,8 +103,8 @@ class TableStore:
     def partition_columns(name: str) -> list[str]:
         return ["load_no", "table_name"] if name == REJECT_LOG else ["load_no"]
 
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replaces the partitions present in ``df`` (``load_no``, and ``table_name`` for the reject log).
+    def write(self, name: str, df: DataFrame, loads: list[int], table: str | None = None) -> None:
+        """Replaces the partitions of ``loads``; ``table`` names the reject log's table whose rows ``df`` holds.
 
         The rebalance hint lets adaptive execution shuffle rows by partition
         value into evenly sized tasks, splitting a large drop over several
@@ -109,8 +112,11 @@ class TableStore:
         a few files per partition instead of one per task and partition.
         """
         cols = self.partition_columns(name)
+        marks = self.spark.createDataFrame([(n, table) for n in loads], "load_no int, table_name string")
+        marks = marks if name == REJECT_LOG else marks.drop("table_name")
         (
-            df.hint("rebalance", *cols)
+            df.unionByName(marks, allowMissingColumns=True)
+            .hint("rebalance", *cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)

@@ -2,20 +2,16 @@
 
 The store first holds the accepted customers and products (with the
 suppliers and categories they need), each under the number of the drop it
-came in. Each micro-batch then runs the
-load rules on the purchase and order-line rows it carries, with each row's
-``batch_no`` as its load number (see :func:`shoplake.plans.load.load_tables`):
-typed reading, foreign keys against accepted customers and products and
-against orders stored by the same or an earlier drop, not-null, allowed
-status, keys already stored by earlier drops, and first row per key in
-``(batch_no, line_no)`` order. Accepted rows are appended to ``orders`` and
-``order_details``; rejected rows go to the reject log with their rule and
-column.
-
-A micro-batch writes only the ``load_no`` partitions of its own drops, with
-dynamic partition overwrite, and its counts to the ingest log last. A micro-batch replayed
-from the stream checkpoint after a failure therefore replaces exactly what the
-failed attempt wrote: nothing is lost or stored twice.
+came in. Each micro-batch adds the rows it carries to a log of arrivals. Then it
+runs the load rules (see :func:`shoplake.plans.load.load_tables`) over all
+arrived rows from its earliest drop on and replaces those drops' partitions of
+``orders``, ``order_details`` and the reject log.
+
+So the stored rows only depend on what has arrived, never on how: a drop may come
+in several files or micro-batches, a table may have no rows in a drop, and lines
+may be read before their orders. Drops that arrive in order are each decided
+once. A micro-batch replayed after a failure replaces what the failed attempt
+wrote, in the log and in the tables.
 """
 
 from __future__ import annotations
@@ -23,46 +19,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans.load import _record, load_tables, read_feed_tables
+from shoplake.plans.load import _record, load_tables, next_load_no, read_feed_tables
 from shoplake.plans.store import LOAD_LOG, TableStore
 from shoplake.spec import TABLES_BY_NAME, with_parents
-from shoplake.streaming.drops import ORDER_LINE_SCHEMA, PURCHASE_SCHEMA, purchase_and_lines, rows_of, run_to_end
+from shoplake.streaming.drops import ORDER_LINE_SCHEMA, PURCHASE_SCHEMA, EpochState, purchase_and_lines, rows_of, run_to_end
 
 STREAMED = [TABLES_BY_NAME["orders"], TABLES_BY_NAME["order_details"]]
 
 
 def load_static_parents(spark: SparkSession, feed_dir: str, store: TableStore) -> None:
-    """Loads customers and products (and their parents) from the feed, once.
+    """Loads customers and products (and their parents) of every drop that is not loaded yet.
 
     They are loaded as the drop-by-drop load stores them: each accepted row
     keeps its drop number as its load number, so an order only finds a
     customer that had arrived by the order's own drop, exactly as when the
     drops are loaded one after another.
     """
-    store.create_tables()
     specs = with_parents(["customer", "product"])
-    if store.completed_loads():
-        return
-    feed = read_feed_tables(spark, feed_dir, specs)
-    drops = sorted(
-        {r["batch_no"] for name in feed for r in feed[name].select("batch_no").distinct().collect()}
-    )
-    counts = load_tables(store, feed, F.col("batch_no"), drops[0], specs)
-    _record(store, counts, drops, specs)
+    first = next_load_no(store)
+    feed = {name: df.where(F.col("batch_no") >= first) for name, df in read_feed_tables(spark, feed_dir, specs).items()}
+    if drops := drops_of(feed):
+        _record(store, load_tables(store, feed, F.col("batch_no"), drops, specs), drops, specs)
+
+
+def drops_of(feed: dict[str, DataFrame]) -> list[int]:
+    """The drop numbers in any of the tables, in order."""
+    return sorted({r["batch_no"] for rows in feed.values() for r in rows.select("batch_no").distinct().collect()})
 
 
 def order_ingest_handler(store: TableStore):
-    """The per-micro-batch step: the load rules over the drops the micro-batch carries."""
+    """The per-micro-batch step: log what arrived, then decide its drops and all later ones."""
+    arrivals = EpochState(store.spark, f"{store.root}/_arrivals", {"order": PURCHASE_SCHEMA, "line": ORDER_LINE_SCHEMA})
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        feed = {
-            "orders": rows_of(batch, "order", PURCHASE_SCHEMA).dropDuplicates(["line_no"]),
-            "order_details": rows_of(batch, "line", ORDER_LINE_SCHEMA).dropDuplicates(["line_no"]),
-        }
-        drops = sorted(r["batch_no"] for r in batch.select("batch_no").distinct().collect())
-        if not drops:
+        batch.persist()
+        earliest = batch.agg(F.min("batch_no")).first()[0]
+        for kind, schema in (("order", PURCHASE_SCHEMA), ("line", ORDER_LINE_SCHEMA)):
+            arrivals.write(kind, rows_of(batch, kind, schema), epoch)
+        batch.unpersist()
+        if earliest is None:
             return
-        counts = load_tables(store, feed, F.col("batch_no"), drops[0], STREAMED)
+        arrived = {kind: arrivals.read(kind, upto=epoch).where(F.col("batch_no") >= earliest) for kind in ("order", "line")}
+        feed = {"orders": arrived["order"], "order_details": arrived["line"]}
+        drops = drops_of(feed)
+        counts = load_tables(store, feed, F.col("batch_no"), drops, STREAMED)
         seen = {(t, n): (r, a) for t, n, r, a in counts}
         rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in drops for s in STREAMED]
         (
