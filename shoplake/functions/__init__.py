@@ -1,35 +1 @@
 """Scalar and aggregate column expressions built from Spark's own functions."""
-
-from shoplake.functions.typed import (
-    clean_text,
-    fits_decimal,
-    first_failing,
-    parse_count,
-    parse_date_format,
-    parse_day_first,
-    parse_decimal,
-    parse_number,
-    parse_year_first,
-    present_sum,
-    quarter_label,
-    strict_sum,
-    thousands_label,
-    year_quarter_label,
-)
-
-__all__ = [
-    "clean_text",
-    "fits_decimal",
-    "first_failing",
-    "parse_count",
-    "parse_date_format",
-    "parse_day_first",
-    "parse_decimal",
-    "parse_number",
-    "parse_year_first",
-    "present_sum",
-    "quarter_label",
-    "strict_sum",
-    "thousands_label",
-    "year_quarter_label",
-]

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 # Text that stands for a missing value once trimmed.
 MISSING_TOKENS = ("", "NA")
 
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-COUNT_PATTERN = r"^-?[0-9]+$"
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4})$"
-YEAR_FIRST_PATTERN = r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+COUNT_PATTERN = r"^-?[0-9]+\z"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4})\z"
+YEAR_FIRST_PATTERN = r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +56,7 @@ def fits_decimal(c: Column | str, precision: int, scale: int) -> Column:
     digits before the point and ``scale`` after it, so it casts without rounding."""
     whole = precision - scale
     frac = rf"(\.[0-9]{{1,{scale}}})?" if scale > 0 else ""
-    return clean_text(c).rlike(rf"^-?[0-9]{{1,{whole}}}{frac}$")
+    return clean_text(c).rlike(rf"^-?[0-9]{{1,{whole}}}{frac}\z")
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:

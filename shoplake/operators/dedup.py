@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def first_row_per_key(df: DataFrame, keys: list[str], order_by: str = "line_no") -> DataFrame:
     """One row per distinct ``keys``: the row with the smallest ``order_by``.
 
-    Runs as a hash aggregate of ``min(struct(order_by, ...))``, so each map task
+    Runs as an aggregate of ``min(struct(order_by, ...))``, so each map task
     keeps only its first row per key before the shuffle. Rows whose ``order_by``
     ties are copies, so whichever wins holds the same values.
     """

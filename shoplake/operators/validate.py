@@ -24,6 +24,8 @@ for tables with several unique keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,7 @@ def typed_value(col: ColumnSpec) -> Column:
     """The stored value of one raw column."""
     raw = F.col(col.name)
     if col.kind == "id":
-        return raw.cast("bigint")
+        return raw.try_cast("bigint")
     if col.kind == "text":
         return clean_text(raw)
     if col.kind == "count":
@@ -63,8 +65,10 @@ def typed_value(col: ColumnSpec) -> Column:
 
 def type_failed(col: ColumnSpec) -> Column:
     """True when the raw value is present but does not parse into the column's type."""
-    if col.kind in ("id", "text"):
+    if col.kind == "text":
         return F.lit(False)
+    if col.kind == "id":
+        return F.col(col.name).isNotNull() & typed_value(col).isNull()
     return clean_text(F.col(col.name)).isNotNull() & typed_value(col).isNull()
 
 
@@ -126,7 +130,7 @@ def key_columns(spec: TableSpec) -> list[tuple[str, Column, str]]:
 
 
 def resolve_keys(cands: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
-    """Key-stage rejects among rows that passed every other rule.
+    """Key-stage rejects of a table with several unique keys, among rows that passed every other rule.
 
     Rows are taken in ``(_load_no, line_no)`` order. A row whose key is held by a
     row stored earlier (``stored``) is an ``existing_key`` reject; the rest are
@@ -153,12 +157,7 @@ def resolve_keys(cands: DataFrame, spec: TableSpec, stored: DataFrame | None = N
         )
         rows = flagged.where(F.col("_held_col").isNull()).select(rows.columns)
 
-    if len(keys) == 1:
-        firsts = rows.groupBy("_k0").agg(F.min("_seq").alias("_first"))
-        accepted = rows.join(firsts, on="_k0").where(F.col("_seq") == F.col("_first")).select("line_no")
-    else:
-        accepted = first_come_accept(rows, "line_no", "_seq", names).select("line_no")
-
+    accepted = first_come_accept(rows, "line_no", "_seq", names).select("line_no")
     holders = rows.join(accepted, on="line_no", how="left_semi")
     losers = rows.join(accepted, on="line_no", how="left_anti")
     labelled = losers
@@ -181,24 +180,45 @@ def resolve_keys(cands: DataFrame, spec: TableSpec, stored: DataFrame | None = N
     return reduce(DataFrame.unionByName, rejected_parts)
 
 
-def validate(
+def with_key_check(rows: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+    """Adds ``_key_rule`` and ``_key_col`` to the rows of a table whose only key is its primary key.
+
+    The first row of each key, joined once, decides all others: they repeat a key
+    of their own load or one that an earlier load holds.
+    """
+    key = list(spec.primary_key)
+    holders = rows.where(F.col("_pre_rule").isNull()).select(*key, F.struct("_load_no", "line_no").alias("_seq"))
+    if stored is not None:
+        # Load numbers start at 1, so a stored row precedes every row of this load.
+        before_all = F.struct(F.lit(0).alias("_load_no"), F.lit(0).cast("bigint").alias("line_no"))
+        holders = holders.unionByName(stored.select(*key, before_all.alias("_seq")))
+    firsts = holders.groupBy(*key).agg(F.min("_seq").alias("_first"))
+    late = F.col("_pre_rule").isNull() & (F.col("_first") < F.struct("_load_no", "line_no"))
+    rule = F.when(F.col("_first._load_no") < F.col("_load_no"), "existing_key").otherwise("primary_key")
+    return rows.join(firsts, on=key, how="left").select(
+        *rows.columns, F.when(late, rule).alias("_key_rule"), F.when(late, F.lit(key[0])).alias("_key_col")
+    )
+
+
+@contextmanager
+def validated(
     rows: DataFrame,
     spec: TableSpec,
     parents: dict[str, DataFrame] | None = None,
     stored: DataFrame | None = None,
     foreign_key_rejects: DataFrame | None = None,
-) -> DataFrame:
-    """Decide every row of one table's load.
+) -> Iterator[DataFrame]:
+    """Decides every row of one table's load, and keeps the verdicts while the ``with`` block uses them.
 
     ``rows`` are raw feed rows with ``line_no`` and ``_load_no``. Foreign keys are
     checked against ``parents`` (see :func:`with_foreign_key_check`), or, when
     ``foreign_key_rejects`` is given (``line_no, _fk_col`` of rows already dropped
     by a raw-feed cascade), that verdict is used and ranks before every other rule.
 
-    Returns the typed columns plus ``line_no``, ``_load_no``, ``rule`` and
-    ``column_name`` (both null for an accepted row), already materialized. The
-    checked rules are cached while the keys are resolved, because both the
-    candidates and the final decision read them.
+    Gives the typed columns plus ``line_no``, ``_load_no``, ``rule`` and
+    ``column_name`` (both null for an accepted row). Rows are cached, never
+    written: what an executor takes with it is computed again from the feed and
+    from earlier loads, which a load does not change.
     """
     t = typed_rows(rows, spec)
     fk_first = foreign_key_rejects is not None
@@ -211,26 +231,22 @@ def validate(
     t = t.withColumn("_nn_col", not_null_failure(spec)).withColumn("_enum_col", enum_failure(spec))
     order = [("foreign_key", "_fk_col"), ("type", "_type_col")] if fk_first else [("type", "_type_col"), ("foreign_key", "_fk_col")]
     order += [("not_null", "_nn_col"), ("enum", "_enum_col")]
-    rule = None
-    for name, col in reversed(order):
-        cond = F.col(col).isNotNull()
-        rule = F.when(cond, F.lit(name)) if rule is None else F.when(cond, F.lit(name)).otherwise(rule)
-    t = t.withColumn("_pre_rule", rule).withColumn("_pre_col", F.coalesce(*[F.col(c) for _, c in order]))
-    # Read twice (candidates, then the final join); cached, and recomputed
-    # from the feed if an executor holding it is lost.
+    first_rule = first_failing([(name, F.col(col).isNotNull()) for name, col in order])
+    t = t.withColumn("_pre_rule", first_rule).withColumn("_pre_col", F.coalesce(*[F.col(c) for _, c in order]))
     t = t.drop("_type_col", "_fk_col", "_nn_col", "_enum_col").persist()
-
-    key_rejects = resolve_keys(t.where(F.col("_pre_rule").isNull()), spec, stored)
-    decided = t.join(key_rejects, on="line_no", how="left").select(
+    if spec.unique:
+        keyed = t.join(resolve_keys(t.where(F.col("_pre_rule").isNull()), spec, stored), on="line_no", how="left")
+    else:
+        keyed = with_key_check(t, spec, stored)
+    decided = keyed.select(
         "line_no",
         "_load_no",
         *spec.column_names,
         F.coalesce("_pre_rule", "_key_rule").alias("rule"),
         F.coalesce("_pre_col", "_key_col").alias("column_name"),
-    )
-    # Materialized in the shared checkpoint folder: the caller writes accepted
-    # and rejected rows from it, and writing a table must not re-run a plan
-    # that reads that same table.
-    decided = decided.checkpoint(eager=True)
-    t.unpersist()
-    return decided
+    ).persist()
+    try:
+        yield decided
+    finally:
+        decided.unpersist()
+        t.unpersist()

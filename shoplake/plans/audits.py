@@ -155,12 +155,11 @@ def audit_card_format(payment: DataFrame) -> DataFrame:
     """
     card = clean_text("card_number")
     cvv = clean_text("cvv")
-    bad_card = F.coalesce(~card.rlike(r"^[0-9]{16}$"), F.lit(True))
-    bad_cvv = F.coalesce(~cvv.rlike(r"^[0-9]{3}$"), F.lit(False))
+    bad_card = F.coalesce(~card.rlike(r"^[0-9]{16}\z"), F.lit(True))
+    bad_cvv = F.coalesce(~cvv.rlike(r"^[0-9]{3}\z"), F.lit(False))
     return (
         payment.select("transaction_id", "line_no", bad_card.alias("bad_card"), bad_cvv.alias("bad_cvv"))
         .where(F.col("bad_card") | F.col("bad_cvv"))
-        .dropDuplicates(["line_no"])
     )
 
 

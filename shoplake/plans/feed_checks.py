@@ -36,7 +36,7 @@ def type_conform(rows: DataFrame, spec: TableSpec = PRODUCT) -> DataFrame:
     typed = [c for c in spec.columns if c.kind not in ("id", "text")]
     failed = first_failing([(c.name, type_failed(c)) for c in typed])
     ids = [c.name for c in spec.columns if c.name in spec.primary_key]
-    return rows.dropDuplicates(["line_no"]).select(
+    return rows.select(
         "line_no", *ids, *[typed_value(c).alias(c.name) for c in typed], failed.alias("failed_column")
     )
 
@@ -48,7 +48,6 @@ def not_null_check(rows: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
     return (
         rows.select("line_no", *spec.primary_key, missing.alias("column_name"))
         .where(F.col("column_name").isNotNull())
-        .dropDuplicates(["line_no"])
     )
 
 
@@ -64,7 +63,7 @@ def enum_check(feed: dict[str, DataFrame]) -> DataFrame:
                     F.lit(spec.feed).alias("table_name"), "line_no", F.lit(col).alias("column_name"), v.alias("value")
                 )
             )
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["table_name", "line_no", "column_name"])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def primary_key_dedup(purchase: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def unique_keys_dedup(shopper: DataFrame) -> DataFrame:
 
     Keys are trimmed and compared exactly; a blank key clashes with nothing.
     """
-    rows = shopper.dropDuplicates(["line_no"]).select(
+    rows = shopper.select(
         "line_no",
         "customer_id",
         F.col("customer_id").alias("_k_id"),
@@ -106,28 +105,27 @@ def existing_key_reject(purchase: DataFrame, stored_upto_batch: int = 24) -> Dat
     inside the new drops are kept here; first-row-per-key is a separate rule.
     """
     stored = purchase.where(F.col("batch_no") <= stored_upto_batch).select("order_id").where(F.col("order_id").isNotNull())
-    new = purchase.where(F.col("batch_no") > stored_upto_batch).dropDuplicates(["line_no"])
+    new = purchase.where(F.col("batch_no") > stored_upto_batch)
     return new.join(stored.distinct(), on="order_id", how="left_anti").select("order_id", "line_no", "batch_no")
 
 
 def fk_filter(purchase: DataFrame, shopper: DataFrame) -> DataFrame:
     """Purchase rows whose customer exists in the shopper feed; never multiplies rows."""
-    return keep_if_parent_exists(purchase.dropDuplicates(["line_no"]), "customer_id", shopper, "customer_id").select(
+    return keep_if_parent_exists(purchase, "customer_id", shopper, "customer_id").select(
         "line_no", "order_id", "customer_id"
     )
 
 
 def fk_filter_multi(order_line: DataFrame, purchase: DataFrame, product: DataFrame) -> DataFrame:
     """Order lines whose order and product both exist in their feeds."""
-    kept = keep_if_parent_exists(order_line.dropDuplicates(["line_no"]), "order_id", purchase, "order_id")
+    kept = keep_if_parent_exists(order_line, "order_id", purchase, "order_id")
     kept = keep_if_parent_exists(kept, "product_id", product, "product_id")
     return kept.select("line_no", "order_id", "product_id")
 
 
 def feed_by_stored_name(feed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Raw feed rows keyed by stored table name, copies of a line collapsed."""
-    return {FEED_TO_STORED[n]: df.dropDuplicates(["line_no"]) for n, df in feed.items()}
-
+    """Raw feed rows keyed by stored table name."""
+    return {FEED_TO_STORED[n]: df for n, df in feed.items()}
 
 
 # Reference SQL (DuckDB dialect) over the raw feed tables, one statement per rule.

@@ -29,15 +29,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.keys import cascade_flags
-from shoplake.operators.validate import validate
+from shoplake.operators.validate import validated
 from shoplake.plans.store import LOAD_LOG, REJECT_LOG, TableStore
-from shoplake.sources.feed import read_feed_rows
+from shoplake.sources.csv import read_csv_feed
+from shoplake.sources.feed import read_feed
 from shoplake.spec import TABLES, TableSpec, with_parents
 
 
 def read_feed_tables(spark: SparkSession, feed_dir: str, specs: list[TableSpec]) -> dict[str, DataFrame]:
-    """Raw feed rows per stored table name, copies of one line collapsed."""
-    return {s.name: read_feed_rows(spark, feed_dir, s.feed) for s in specs}
+    """Raw feed rows per stored table name."""
+    return {s.name: read_feed(spark, feed_dir, s.feed) for s in specs}
 
 
 def load_tables(
@@ -67,24 +68,15 @@ def load_tables(
         parents = {fk.column: store.read(fk.parent, with_load=True) for fk in spec.foreign_keys}
         stored = store.read(spec.name, before=first_load) if has_earlier else None
         fk_rejects = fk_flags[spec.name].where(F.col("_fk_col").isNotNull()) if compat else None
-        decided = validate(rows[spec.name], spec, parents, stored, fk_rejects)
-        store.write(
-            spec.name,
-            decided.where(F.col("rule").isNull()).select(*spec.column_names, F.col("_load_no").alias("load_no")),
-            loads,
-        )
-        store.write(
-            REJECT_LOG,
-            decided.where(F.col("rule").isNotNull()).select(
+        with validated(rows[spec.name], spec, parents, stored, fk_rejects) as decided:
+            accepted = F.col("rule").isNull()
+            per_load = decided.groupBy("_load_no").agg(F.count("*").alias("read"), F.count_if(accepted).alias("accepted"))
+            counts += [(spec.name, r["_load_no"], r["read"], r["accepted"]) for r in per_load.collect()]
+            store.write(spec.name, decided.where(accepted).select(*spec.column_names, F.col("_load_no").alias("load_no")), loads)
+            rejected = decided.where(~accepted).select(
                 "line_no", "rule", "column_name", F.col("_load_no").alias("load_no"), F.lit(spec.name).alias("table_name")
-            ),
-            loads,
-            spec.name,
-        )
-        per_load = decided.groupBy("_load_no").agg(
-            F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("rule").isNull(), 1)).alias("accepted")
-        )
-        counts += [(spec.name, r["_load_no"], r["read"], r["accepted"]) for r in per_load.collect()]
+            )
+            store.write(REJECT_LOG, rejected, loads, spec.name)
     return counts
 
 
@@ -125,18 +117,16 @@ def load_feed(
     return load_counts(store, n)
 
 
-def load_csv_feed(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
-    """The whole load from the feed's CSV files (``<csv_dir>/<name>.csv``), as :func:`load_feed`.
+def load_csv_feed(spark: SparkSession, csv_dir: str, target: str, multi_line: bool = False) -> DataFrame:
+    """The whole load from CSV files, as :func:`load_feed`; see :func:`shoplake.sources.csv.read_csv_feed` for their layout.
 
     Returns ``table_name, rows_read, rows_accepted, rows_rejected`` per table.
     """
-    from shoplake.sources.csv import read_csv_feed
-
     specs = list(TABLES)
     store = TableStore(spark, target)
     n = next_load_no(store)
-    by_feed = read_csv_feed(spark, csv_dir)
-    feed = {s.name: by_feed[s.feed].dropDuplicates(["line_no"]) for s in specs}
+    by_feed = read_csv_feed(spark, csv_dir, multi_line=multi_line)
+    feed = {s.name: by_feed[s.feed] for s in specs}
     counts = load_tables(store, feed, F.lit(n), [n], specs)
     _record(store, counts, [n], specs)
     return load_counts(store, n)

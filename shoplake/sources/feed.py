@@ -1,8 +1,7 @@
 """The raw feed: one Parquet table per source, with ``batch_no`` and ``line_no``.
 
 Each feed table carries the monthly drop it came in (``batch_no``) and its
-position in the feed (``line_no``, unique; smaller means earlier). Rows that
-share a ``line_no`` are copies of one row.
+position in the feed (``line_no``, unique; smaller means earlier).
 """
 
 from __future__ import annotations
@@ -22,14 +21,8 @@ FEED_TO_STORED = {
     "payment": "transactions",
 }
 FEED_TABLES = tuple(FEED_TO_STORED)
-STORED_TO_FEED = {v: k for k, v in FEED_TO_STORED.items()}
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """One feed table as it arrived, read from ``<feed_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_feed_rows(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """A feed table with copies of one line collapsed, one row per ``line_no``."""
-    return read_feed(spark, feed_dir, name).dropDuplicates(["line_no"])

@@ -92,11 +92,11 @@ def sequential_load(feed_dir: str, compat: bool = False, tables=None, stored=Non
         for s in specs:
             rows = raw_rows[s.name]
             keep = []
+            parent_keys = {fk.column: {p[fk.parent_column] for p in kept_raw[fk.parent]} for fk in s.foreign_keys}
             for r in rows:
                 bad = None
                 for fk in s.foreign_keys:
-                    parent_keys = {p[fk.parent_column] for p in kept_raw[fk.parent]}
-                    if r[fk.column] is None or r[fk.column] not in parent_keys:
+                    if r[fk.column] is None or r[fk.column] not in parent_keys[fk.column]:
                         bad = fk.column
                         break
                 if bad:
