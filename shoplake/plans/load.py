@@ -25,6 +25,11 @@ rerun under the same load number and replaces whatever it left behind.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +40,8 @@ from shoplake.sources.csv import read_csv_feed
 from shoplake.sources.feed import read_feed
 from shoplake.spec import TABLES, TableSpec, with_parents
 
+TABLES_AT_ONCE = 4
+
 
 def read_feed_tables(spark: SparkSession, feed_dir: str, specs: list[TableSpec]) -> dict[str, DataFrame]:
     """Raw feed rows per stored table name."""
@@ -63,23 +70,40 @@ def load_tables(
     first_load = loads[0]
     fk_flags = cascade_flags(rows) if compat else None
     has_earlier = any(n < first_load for n in store.completed_loads())
-    counts: list[tuple[str, int, int, int]] = []
-    for spec in specs:
+    log_writes = Lock()
+
+    def load_table(spec: TableSpec) -> list[tuple[str, int, int, int]]:
         parents = {fk.column: store.read(fk.parent, with_load=True) for fk in spec.foreign_keys}
         stored = store.read(spec.name, before=first_load) if has_earlier else None
         fk_rejects = fk_flags[spec.name].where(F.col("_fk_col").isNotNull()) if compat else None
         with validated(rows[spec.name], spec, parents, stored, fk_rejects) as decided:
             accepted = F.col("rule").isNull()
             per_load = decided.groupBy("_load_no").agg(F.count("*").alias("read"), F.count_if(accepted).alias("accepted"))
-            counts += [(spec.name, r["_load_no"], r["read"], r["accepted"]) for r in per_load.collect()]
+            counts = [(spec.name, r["_load_no"], r["read"], r["accepted"]) for r in per_load.collect()]
             store.write(spec.name, decided.where(accepted).select(*spec.column_names, F.col("_load_no").alias("load_no")), loads)
             rejected = decided.where(~accepted).select(
                 "line_no", "rule", "column_name", F.col("_load_no").alias("load_no"), F.lit(spec.name).alias("table_name")
             )
-            store.write(REJECT_LOG, rejected, loads, spec.name)
+            with log_writes:
+                store.write(REJECT_LOG, rejected, loads, spec.name)
+        return counts
+
+    counts: list[tuple[str, int, int, int]] = []
+    with ThreadPoolExecutor(max_workers=TABLES_AT_ONCE) as pool:
+        for level in parents_first(specs):
+            counts += chain.from_iterable(pool.map(load_table, level))
     return counts
 
 
+def parents_first(specs: list[TableSpec]) -> Iterator[list[TableSpec]]:
+    """The tables in groups that can load side by side, each after the groups with its parents."""
+    waiting = list(specs)
+    while waiting:
+        names = {s.name for s in waiting}
+        yield [s for s in waiting if not any(fk.parent in names for fk in s.foreign_keys)]
+        waiting = [s for s in waiting if any(fk.parent in names for fk in s.foreign_keys)]
+
+
 def _record(store: TableStore, counts: list[tuple[str, int, int, int]], loads: list[int], specs: list[TableSpec]) -> None:
     """Writes the load log, one row per table and load, zero where a load had no rows."""
     seen = {(t, n): (r, a) for t, n, r, a in counts}
