@@ -17,6 +17,8 @@ Reading rules:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ COUNT_PATTERN = r"^-?[0-9]+\z"
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4})\z"
 YEAR_FIRST_PATTERN = r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})\z"
 
+# The parts of a fixed date format, such as dd/mm/yyyy.
+FORMAT_PARTS = {"dd": "([0-9]{1,2})", "mm": "([0-9]{1,2})", "yyyy": "([0-9]{4})"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -98,9 +103,17 @@ def parse_year_first(c: Column | str) -> Column:
     )
 
 
-def parse_date_format(c: Column | str, fmt: str) -> Column:
-    """Cleaned text parsed with one fixed datetime pattern; null on failure."""
-    return F.try_to_date(clean_text(c), fmt)
+def parse_date_format(c: Column | str, date_format: str) -> Column:
+    """Text written in one fixed format of ``dd``, ``mm`` and ``yyyy``, such as ``dd/mm/yyyy``, as DATE.
+
+    Day and month may have one digit. Other separators or another order give null.
+    """
+    t = clean_text(c)
+    pieces = re.split("(dd|mm|yyyy)", date_format)
+    pattern = "^" + "".join(FORMAT_PARTS.get(p) or re.escape(p) for p in pieces) + r"\z"
+    order = [p for p in pieces if p in FORMAT_PARTS]
+    year, month, day = (F.regexp_extract(t, pattern, order.index(part) + 1) for part in ("yyyy", "mm", "dd"))
+    return F.when(t.rlike(pattern), _date_from_parts(year, month, day))
 
 
 def quarter_label(d: Column | str) -> Column:
@@ -119,6 +132,16 @@ def thousands_label(x: Column | str) -> Column:
     return F.concat(F.format_number(F.round(_col(x) / 1000, 0), 0), F.lit("K"))
 
 
+def line_revenue(quantity: Column | str, price: Column | str) -> Column:
+    """Quantity times price as DECIMAL(38,6), so sums are exact in whatever order rows are added.
+
+    Numbers too long for an exact product are multiplied as doubles.
+    """
+    q, p = _col(quantity), _col(price)
+    exact = q.try_cast("decimal(17,0)") * p.try_cast("decimal(20,6)")
+    return F.coalesce(exact, (q.cast("double") * p.cast("double")).try_cast("decimal(38,6)"))
+
+
 def strict_sum(c: Column | str) -> Column:
     """Aggregate: the sum, or null as soon as one input is null."""
     c = _col(c)
@@ -127,8 +150,7 @@ def strict_sum(c: Column | str) -> Column:
 
 def present_sum(c: Column | str) -> Column:
     """Aggregate: the sum of present values, 0 when there are none."""
-    c = _col(c)
-    return F.coalesce(F.sum(c), F.lit(0).cast("double"))
+    return F.coalesce(F.sum(_col(c)), F.lit(0))
 
 
 def first_failing(checks: list[tuple[str, Column]]) -> Column:

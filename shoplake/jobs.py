@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import keys
-from shoplake.plans import audits, customers, feed_checks, load, report, sales
+from shoplake.plans import audits, customers, feed_checks, load, orders, products, report, sales
 from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
 from shoplake.session import new_work_dir
@@ -130,6 +130,39 @@ def city_median_order_value(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales.city_median_order_value(_data(spark, feed_dir))
 
 
+# Products and orders -------------------------------------------------------
+
+
+def advert_sales_lift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales of each advertised product while its advert ran and just before."""
+    return products.advert_sales_lift(_data(spark, feed_dir))
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten products most often ordered together with each product."""
+    return products.products_bought_together(_feed(spark, feed_dir, "order_line"))
+
+
+def category_tree_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Latest-year sales per category with all categories below it."""
+    return products.category_tree_sales(_data(spark, feed_dir))
+
+
+def order_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every state an order has had, as later drops corrected it."""
+    return orders.order_history(_feed(spark, feed_dir, "purchase"))
+
+
+def payment_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders that are unpaid, paid twice, paid though cancelled, or unknown."""
+    return orders.payment_reconciliation(_data(spark, feed_dir))
+
+
+def delivery_on_time_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Share of deliveries within seven days of the order, per quarter and delivery type."""
+    return orders.delivery_on_time_rate(_data(spark, feed_dir))
+
+
 # Customer growth ----------------------------------------------------------
 
 
@@ -183,6 +216,16 @@ def cumulative_customers_text_order(spark: SparkSession, feed_dir: str) -> DataF
     return customers.cumulative_customers(_data(spark, feed_dir), text_order=True)
 
 
+def customer_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who order again in later months."""
+    return customers.customer_retention(_data(spark, feed_dir))
+
+
+def customer_account_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer accounts that share an email or phone, directly or through others."""
+    return customers.customer_account_groups(_feed(spark, feed_dir, "shopper"))
+
+
 # Audits --------------------------------------------------------------------
 
 
@@ -235,6 +278,11 @@ def date_parse_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.date_parse_audit(audits.read_tables(spark, feed_dir, audits.DATE_COLUMNS))
 
 
+def date_format_match(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Values of each date column that are written in each of two common formats."""
+    return audits.date_format_match(audits.read_tables(spark, feed_dir, audits.DATE_COLUMNS))
+
+
 # Single load rules -----------------------------------------------------------
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.typed import clean_text, parse_day_first, parse_year_first
+from shoplake.functions.typed import clean_text, parse_date_format, parse_day_first, parse_year_first
 from shoplake.operators.dedup import first_row_per_key
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import typed_categories, typed_deliveries, typed_products
@@ -194,16 +194,36 @@ def date_parse_audit(feed: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def date_format_match(feed: dict[str, DataFrame], formats: tuple[str, ...] = ("dd/mm/yyyy", "yyyy-mm-dd")) -> DataFrame:
+    """How many values of each date column are written in each fixed format, to choose one before a load.
+
+    One aggregate pass per table counts every column and format at once.
+    Columns: table_name, column_name, date_format, matching_values, total_values.
+    """
+    parts = []
+    for table, columns in DATE_COLUMNS.items():
+        totals = [F.count(clean_text(c)).alias(c) for c in columns]
+        matches = [F.count(parse_date_format(c, f)).alias(f"{c} {f}") for c in columns for f in formats]
+        each = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.lit(f).alias("date_format"),
+                F.col(f"{c} {f}").alias("matching_values"),
+                F.col(c).alias("total_values"),
+            )
+            for c in columns
+            for f in formats
+        ]
+        parts.append(feed[table].agg(*totals, *matches).select(F.inline(F.array(*each))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_tables(spark: SparkSession, feed_dir: str, names) -> dict[str, DataFrame]:
     return {n: read_feed(spark, feed_dir, n) for n in names}
 
 
 # Reference SQL (DuckDB dialect) over the raw feed tables, one statement per audit.
-_PAYMENTS_FIRST = """payments_t AS (
-  SELECT transaction_id, order_id FROM payment WHERE transaction_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1
-)"""
-
 AUDIT_CATEGORY_PARENT_SQL = f"""{_V}
 SELECT category_id, parent_category_id FROM categories_t c
 WHERE parent_category_id IS NOT NULL
@@ -213,7 +233,7 @@ AUDIT_EMPTY_CATEGORY_SQL = f"""{_V}
 SELECT category_id, category_name FROM categories_t c
 WHERE NOT EXISTS (SELECT 1 FROM products_t p WHERE p.category_id = c.category_id)"""
 
-AUDIT_ONE_PER_ORDER_SQL = f"""{_V}, {_PAYMENTS_FIRST}
+AUDIT_ONE_PER_ORDER_SQL = f"""{_V}
 SELECT 'delivery' AS table_name, order_id, count(*) AS row_count FROM deliveries_t
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
 UNION ALL
@@ -265,3 +285,16 @@ DATE_PARSE_AUDIT_SQL = " UNION ALL ".join(
     for t, cols in DATE_COLUMNS.items()
     for c, form in cols.items()
 )
+
+_FORMAT_SQL = {
+    "dd/mm/yyyy": ("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "%d/%m/%Y"),
+    "yyyy-mm-dd": ("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "%Y-%m-%d"),
+}
+DATE_FORMAT_MATCH_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{f}' AS date_format, "
+    f"count(*) FILTER (WHERE regexp_matches(trim({c}), '{pattern}') AND try_strptime(trim({c}), '{form}') IS NOT NULL) AS matching_values, "
+    f"count({_TEXT.format(c=c)}) AS total_values FROM {t}"
+    for t, cols in DATE_COLUMNS.items()
+    for c in cols
+    for f, (pattern, form) in _FORMAT_SQL.items()
+)

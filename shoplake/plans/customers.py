@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.typed import clean_text
+from shoplake.operators.components import connected_components
+from shoplake.operators.dedup import first_row_per_key
 from shoplake.operators.ranking import global_position
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import ShopData
@@ -111,6 +114,56 @@ def cumulative_customers(data: ShopData, text_order: bool = False) -> DataFrame:
     return quarterly_growth(cohort_counts(data, text_order))
 
 
+def customer_retention(data: ShopData) -> DataFrame:
+    """How many customers of each first-purchase month ordered in each month after it.
+
+    Orders are first reduced to one row per customer and month, so a customer's
+    window holds no more rows than there are months.
+    Columns: cohort_month, months_later, cohort_size, active_customers, retention.
+    """
+    orders = data.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", later.alias("months_later"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    # Every customer is active in the first month of the cohort.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_later",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def customer_account_groups(shopper: DataFrame) -> DataFrame:
+    """Accounts that share an email or phone, directly or through other accounts.
+
+    Emails are compared in lower case and phones by their digits. Each account is
+    linked to the smallest one with the same contact, so a contact of many
+    accounts gives one link each, not all pairs.
+    Columns: customer_id, group_id (the smallest id of the group), group_size.
+    """
+    rows = shopper.where(F.col("customer_id").isNotNull()).select("customer_id", "line_no", "customer_email", "customer_phone")
+    accounts = first_row_per_key(rows, ["customer_id"])
+    email = F.lower(clean_text("customer_email"))
+    digits = F.regexp_replace(clean_text("customer_phone"), "[^0-9]", "")
+    ways = F.array(F.concat(F.lit("email "), email), F.when(digits != "", F.concat(F.lit("phone "), digits)))
+    contacts = accounts.select("customer_id", F.explode(ways).alias("contact")).where(F.col("contact").isNotNull())
+    links = contacts.join(contacts.groupBy("contact").agg(F.min("customer_id").alias("first_id")), "contact")
+    groups = connected_components(links, "customer_id", "first_id").toDF("customer_id", "group_id")
+    grouped = accounts.select("customer_id").join(groups, "customer_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select(
+        "customer_id", "group_id", "group_size"
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw feed tables. ``{first}`` picks the
 # first purchase: the earliest date, or the date whose dd/mm/yyyy text sorts first.
 
@@ -179,3 +232,12 @@ SELECT y AS year, 'Q' || q AS quarter, CAST(c AS BIGINT) AS cust_quarter,
 FROM per_q"""
 CUMULATIVE_CUSTOMERS_SQL = _with_first(_COHORTS_TEMPLATE, False) + _GROWTH_SELECT
 CUMULATIVE_CUSTOMERS_TEXT_ORDER_SQL = _with_first(_COHORTS_TEMPLATE, True) + _GROWTH_SELECT
+
+CUSTOMER_RETENTION_SQL = f"""{_V}, active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM orders_t WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_later, cohort_size,
+       count(*) AS active_customers, count(*) / cohort_size AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""

@@ -104,13 +104,16 @@ def parents_first(specs: list[TableSpec]) -> Iterator[list[TableSpec]]:
         waiting = [s for s in waiting if any(fk.parent in names for fk in s.foreign_keys)]
 
 
-def _record(store: TableStore, counts: list[tuple[str, int, int, int]], loads: list[int], specs: list[TableSpec]) -> None:
-    """Writes the load log, one row per table and load, zero where a load had no rows."""
+def counts_per_load(counts: list[tuple[str, int, int, int]], loads: list[int], specs: list[TableSpec]) -> list[tuple[str, int, int, int]]:
+    """Rows read and accepted for every table and load, zero where a load had no rows."""
     seen = {(t, n): (r, a) for t, n, r, a in counts}
-    rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in loads for s in specs]
-    if rows:
-        schema = store.schema(LOAD_LOG)
-        store.write(LOAD_LOG, store.spark.createDataFrame(rows, schema), loads)
+    return [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in loads for s in specs]
+
+
+def record(store: TableStore, counts: list[tuple[str, int, int, int]], loads: list[int], specs: list[TableSpec]) -> None:
+    """Writes the load log, which marks the loads as complete."""
+    rows = counts_per_load(counts, loads, specs)
+    store.write(LOAD_LOG, store.spark.createDataFrame(rows, store.schema(LOAD_LOG)), loads)
 
 
 def next_load_no(store: TableStore) -> int:
@@ -137,7 +140,7 @@ def load_feed(
     n = next_load_no(store)
     feed = read_feed_tables(spark, feed_dir, specs)
     counts = load_tables(store, feed, F.lit(n), [n], specs, compat)
-    _record(store, counts, [n], specs)
+    record(store, counts, [n], specs)
     return load_counts(store, n)
 
 
@@ -152,7 +155,7 @@ def load_csv_feed(spark: SparkSession, csv_dir: str, target: str, multi_line: bo
     by_feed = read_csv_feed(spark, csv_dir, multi_line=multi_line)
     feed = {s.name: by_feed[s.feed] for s in specs}
     counts = load_tables(store, feed, F.lit(n), [n], specs)
-    _record(store, counts, [n], specs)
+    record(store, counts, [n], specs)
     return load_counts(store, n)
 
 
@@ -186,7 +189,7 @@ def load_drops(spark: SparkSession, feed_dir: str, target: str, tables: list[str
     )
     if drops:
         counts = load_tables(store, feed, F.col("batch_no"), drops, specs)
-        _record(store, counts, drops, specs)
+        record(store, counts, drops, specs)
     return store.read(LOAD_LOG, with_load=True).select(
         "table_name", F.col("load_no").alias("batch_no"), "rows_read", "rows_accepted"
     )
@@ -197,6 +200,18 @@ def reject_log(store: TableStore) -> DataFrame:
     return store.read(REJECT_LOG).select("table_name", "line_no", "rule", "column_name")
 
 
+def csv_rejects(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
+    """Loads a folder of CSV files and lists its rejected rows by their place in the file.
+
+    Values may hold line breaks; a row counts once whatever its length. ``row_no``
+    starts at 1 after the header. Columns: table_name, row_no, rule, column_name.
+    """
+    load_csv_feed(spark, csv_dir, target, multi_line=True)
+    store = TableStore(spark, target)
+    latest = store.read(REJECT_LOG, with_load=True).where(F.col("load_no") == store.completed_loads()[-1])
+    return latest.select("table_name", F.col("line_no").alias("row_no"), "rule", "column_name")
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejected rows counted per table, rule and column."""
     return rejects.groupBy("table_name", "rule", "column_name").agg(F.count(F.lit(1)).alias("rejected_rows"))

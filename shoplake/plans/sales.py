@@ -1,7 +1,8 @@
 """Sales analyses: revenue per order, city, category, quarter and period.
 
 Revenue of an order line is its quantity times its product's list price; it is
-missing when either is missing or the product is unknown. "Current orders" of a
+missing when either is missing or the product is unknown. It is summed as a decimal,
+so equal revenues tie, and given as a double. "Current orders" of a
 year are the processed orders dated in that calendar year; every yearly report
 starts from them. The year defaults to the latest year of any order.
 
@@ -21,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.typed import present_sum, strict_sum, thousands_label
+from shoplake.functions.typed import line_revenue, present_sum, strict_sum, thousands_label
 from shoplake.operators.ranking import position_where, top_k_with_ties
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import ShopData
@@ -68,9 +69,7 @@ def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     A line whose product is unknown keeps a null category and a null revenue.
     """
     p = products.select("product_id", "category_id", "product_price")
-    return lines.join(p, on="product_id", how="left").withColumn(
-        "revenue", F.col("quantity").cast("double") * F.col("product_price")
-    )
+    return lines.join(p, on="product_id", how="left").withColumn("revenue", line_revenue("quantity", "product_price"))
 
 
 def order_totals(data: ShopData) -> DataFrame:
@@ -79,7 +78,7 @@ def order_totals(data: ShopData) -> DataFrame:
     Columns: order_id, order_sale. Orders without lines are absent; orders that
     only appear on lines are present.
     """
-    return priced_lines(data.lines, data.products).groupBy("order_id").agg(strict_sum("revenue").alias("order_sale"))
+    return priced_lines(data.lines, data.products).groupBy("order_id").agg(strict_sum("revenue").cast("double").alias("order_sale"))
 
 
 def _current_order_sales(data: ShopData, year: int | None) -> DataFrame:
@@ -94,7 +93,7 @@ def _current_order_sales(data: ShopData, year: int | None) -> DataFrame:
 def city_sales(data: ShopData, year: int | None = None) -> DataFrame:
     """Current-order revenue per customer city; an order with no total adds 0, a missing city is a group."""
     return _current_order_sales(data, year).groupBy("customer_city").agg(
-        F.sum(F.coalesce(F.col("order_sale"), F.lit(0.0))).alias("city_sale")
+        present_sum("order_sale").cast("double").alias("city_sale")
     )
 
 
@@ -127,7 +126,7 @@ def sales_by_category(data: ShopData, year: int | None = None) -> DataFrame:
     """
     cur = current_orders(data, year)
     cur_lines = data.lines.join(cur.select("order_id"), on="order_id", how="left_semi")
-    per_cat = priced_lines(cur_lines, data.products).groupBy("category_id").agg(strict_sum("revenue").alias("cat_sale"))
+    per_cat = priced_lines(cur_lines, data.products).groupBy("category_id").agg(strict_sum("revenue").cast("double").alias("cat_sale"))
     names = data.categories.select("category_id", "category_name")
     return per_cat.join(names, on="category_id", how="left").select("category_id", "category_name", "cat_sale")
 
@@ -189,7 +188,7 @@ def avg_order_value(data: ShopData, year: int | None = None, per_line: bool = Fa
     count = F.sum("_lines") if per_line else F.count(F.lit(1))
     return (
         per_order.groupBy(F.col("order_quarter").alias("quarter"))
-        .agg(present_sum("_sale").alias("order_sale"), count.cast("bigint").alias("number_of_sales"))
+        .agg(present_sum("_sale").cast("double").alias("order_sale"), count.cast("bigint").alias("number_of_sales"))
         .withColumn("avg_sale", F.col("order_sale") / F.col("number_of_sales"))
     )
 
@@ -206,6 +205,11 @@ def sales_lines(data: ShopData) -> DataFrame:
 
     Columns: order_id, product_id, order_date, revenue.
     """
+    return dated_revenue(data).withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def dated_revenue(data: ShopData) -> DataFrame:
+    """The rows of :func:`sales_lines` with ``revenue`` as an exact decimal, to be summed."""
     o = data.orders.select("order_id", "order_date")
     p = data.products.select("product_id", "product_price")
     return (
@@ -215,30 +219,30 @@ def sales_lines(data: ShopData) -> DataFrame:
             "order_id",
             "product_id",
             "order_date",
-            (F.col("quantity").cast("double") * F.col("product_price")).alias("revenue"),
+            line_revenue("quantity", "product_price").alias("revenue"),
         )
     )
 
 
 def daily_sales(data: ShopData) -> DataFrame:
     """Total revenue per order date; a day with one missing revenue has a null total."""
-    return sales_lines(data).groupBy("order_date").agg(strict_sum("revenue").alias("total_revenue"))
+    return dated_revenue(data).groupBy("order_date").agg(strict_sum("revenue").cast("double").alias("total_revenue"))
 
 
 def monthly_sales(data: ShopData) -> DataFrame:
     """Total revenue per calendar month, keyed by the first day, with the year as text."""
     return (
-        sales_lines(data)
+        dated_revenue(data)
         .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(strict_sum("revenue").alias("total_revenue"))
+        .agg(strict_sum("revenue").cast("double").alias("total_revenue"))
         .withColumn("year", F.date_format("month", "yyyy"))
     )
 
 
 def yearly_sales(data: ShopData) -> DataFrame:
     """Total revenue per calendar year, keyed by 1 January."""
-    return sales_lines(data).groupBy(F.trunc("order_date", "year").alias("year")).agg(
-        strict_sum("revenue").alias("total_revenue")
+    return dated_revenue(data).groupBy(F.trunc("order_date", "year").alias("year")).agg(
+        strict_sum("revenue").cast("double").alias("total_revenue")
     )
 
 
@@ -259,7 +263,7 @@ def city_category_sales(data: ShopData, year: int | None = None) -> DataFrame:
     cur_city = cur.join(cities, on="customer_id", how="left").select("order_id", "customer_city")
     lines = data.lines.join(cur_city, on="order_id", how="inner")
     return priced_lines(lines, data.products).groupBy("customer_city", "category_id").agg(
-        present_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        present_sum("revenue").cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -273,7 +277,7 @@ def city_median_order_value(data: ShopData, year: int | None = None, accuracy: i
     per_order = _current_order_sales(data, year).where(F.col("order_sale").isNotNull())
     return per_order.groupBy("customer_city").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx("order_sale", 0.5, accuracy).alias("median_order_sale"),
+        F.percentile_approx(F.col("order_sale").cast("double"), 0.5, accuracy).alias("median_order_sale"),
     )
 
 

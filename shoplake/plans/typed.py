@@ -120,6 +120,29 @@ def typed_deliveries(delivery: DataFrame) -> DataFrame:
     )
 
 
+def typed_payments(payment: DataFrame) -> DataFrame:
+    """One row per transaction id with its order and status; no card data."""
+    first = first_row_per_key(
+        payment.where(F.col("transaction_id").isNotNull()).select("transaction_id", "line_no", "order_id", "payment_status"),
+        ["transaction_id"],
+    )
+    return first.select("transaction_id", "order_id", clean_text("payment_status").alias("payment_status"))
+
+
+def typed_adverts(advert: DataFrame) -> DataFrame:
+    """One row per advert id with its product and parsed dates."""
+    first = first_row_per_key(
+        advert.where(F.col("ad_id").isNotNull()).select("ad_id", "line_no", "product_id", "ad_start_date", "ad_end_date"),
+        ["ad_id"],
+    )
+    return first.select(
+        "ad_id",
+        "product_id",
+        parse_year_first("ad_start_date").alias("ad_start_date"),
+        parse_year_first("ad_end_date").alias("ad_end_date"),
+    )
+
+
 @dataclass
 class ShopData:
     """Typed tables for analysis, each with one row per id.
@@ -133,6 +156,8 @@ class ShopData:
     * ``categories``: category_id, category_name, parent_category_id
     * ``deliveries``: delivery_id, order_id, delivery_type, dispatched_date, delivered_date,
       delivery_status, delivery_cost
+    * ``payments``: transaction_id, order_id, payment_status
+    * ``adverts``: ad_id, product_id, ad_start_date, ad_end_date
     """
 
     loader: object
@@ -161,6 +186,14 @@ class ShopData:
     def deliveries(self) -> DataFrame:
         return self.loader("deliveries")
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.loader("payments")
+
+    @cached_property
+    def adverts(self) -> DataFrame:
+        return self.loader("adverts")
+
     @classmethod
     def from_feed(cls, spark: SparkSession, feed_dir: str) -> "ShopData":
         """Typed reading of the raw feed, first row per id."""
@@ -171,14 +204,11 @@ class ShopData:
             "customers": lambda: typed_customers(read_feed(spark, feed_dir, "shopper")),
             "categories": lambda: typed_categories(read_feed(spark, feed_dir, "category")),
             "deliveries": lambda: typed_deliveries(read_feed(spark, feed_dir, "delivery")),
+            "payments": lambda: typed_payments(read_feed(spark, feed_dir, "payment")),
+            "adverts": lambda: typed_adverts(read_feed(spark, feed_dir, "advert")),
         }
         return cls(lambda name: readers[name]())
 
-    @classmethod
-    def from_frames(cls, **frames: DataFrame) -> "ShopData":
-        """Wrap already typed frames (one row per id) under the names above."""
-        return cls(lambda name: frames[name])
-
     @classmethod
     def from_store(cls, store, upto: int | None = None) -> "ShopData":
         """The validated stored tables of a :class:`shoplake.plans.store.TableStore`.
@@ -220,6 +250,10 @@ class ShopData:
                     "delivery_id", "order_id", "delivery_type", "dispatched_date", "delivered_date",
                     "delivery_status", F.col("delivery_cost").cast("double").alias("delivery_cost"),
                 )
+            if name == "payments":
+                return read("transactions").select("transaction_id", "order_id", "payment_status")
+            if name == "adverts":
+                return read("advertisement").select("ad_id", "product_id", "ad_start_date", "ad_end_date")
             raise KeyError(name)
 
         return cls(load)
@@ -227,7 +261,7 @@ class ShopData:
 
 # Reference SQL (DuckDB dialect) for the typed reading above, as a WITH clause
 # that query statements extend. Tables are the raw feed tables under their names.
-_DAY_FIRST_SQL = (
+DAY_FIRST_SQL = (
     "CASE WHEN regexp_matches(trim({c}), '^[0-9]{{1,2}}[/.-][0-9]{{1,2}}[/.-][0-9]{{4}}$') "
     "THEN CAST(try_strptime(regexp_replace(trim({c}), '[.-]', '/', 'g'), '%d/%m/%Y') AS DATE) END"
 )
@@ -242,7 +276,7 @@ _COUNT_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+$') THEN TRY_CAST(tr
 TYPED_FEED_VIEWS_SQL = f"""
 WITH
 orders_t AS (
-  SELECT order_id, customer_id, {_DAY_FIRST_SQL.format(c='order_date')} AS order_date,
+  SELECT order_id, customer_id, {DAY_FIRST_SQL.format(c='order_date')} AS order_date,
          {_TEXT_SQL.format(c='status_of_order')} AS status_of_order
   FROM purchase WHERE order_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1
@@ -260,7 +294,7 @@ products_t AS (
 ),
 customers_t AS (
   SELECT customer_id, {_TEXT_SQL.format(c='customer_city')} AS customer_city,
-         {_DAY_FIRST_SQL.format(c='date_of_birth')} AS date_of_birth
+         {DAY_FIRST_SQL.format(c='date_of_birth')} AS date_of_birth
   FROM shopper WHERE customer_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1
 ),
@@ -278,6 +312,17 @@ deliveries_t AS (
   FROM delivery WHERE delivery_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY line_no) = 1
 ),
+payments_t AS (
+  SELECT transaction_id, order_id, {_TEXT_SQL.format(c='payment_status')} AS payment_status
+  FROM payment WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1
+),
+adverts_t AS (
+  SELECT ad_id, product_id, {_YEAR_FIRST_SQL.format(c='ad_start_date')} AS ad_start_date,
+         {_YEAR_FIRST_SQL.format(c='ad_end_date')} AS ad_end_date
+  FROM advert WHERE ad_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY line_no) = 1
+),
 year_t AS (SELECT CAST(max(year(order_date)) AS INT) AS y FROM orders_t),
 current_t AS (
   SELECT o.* FROM orders_t o, year_t

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from shoplake.plans.customers import running_growth
 from shoplake.plans.typed import typed_orders
-from shoplake.streaming.drops import PURCHASE_SCHEMA, EpochState, read_drops, run_to_end
+from shoplake.streaming.drops import EpochState, feed_schema, read_drops, run_to_end
 
 STATE_SCHEMAS = {
     "orders": T.StructType([T.StructField("order_id", T.LongType())]),
@@ -58,8 +58,9 @@ def customer_growth_handler(state: EpochState, customers: DataFrame):
     known_customers = customers.select("customer_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
         seen = state.read("orders", before=epoch)
-        new_orders = typed_orders(batch.select(*[f.name for f in PURCHASE_SCHEMA.fields])).join(
+        new_orders = typed_orders(batch).join(
             seen, on="order_id", how="left_anti"
         )
         state.write("orders", new_orders.select("order_id"), epoch)
@@ -80,6 +81,7 @@ def customer_growth_handler(state: EpochState, customers: DataFrame):
         )
         state.write("first", moved.select("customer_id", "first_purchase_date"), epoch)
         state.write("quarter_delta", _quarter_changes(moved), epoch)
+        batch.unpersist()
 
     return handle
 
@@ -109,6 +111,6 @@ def streaming_customer_growth(
     resumes after the last finished micro-batch without counting any drop twice.
     """
     state = EpochState(spark, f"{work_dir}/state", STATE_SCHEMAS)
-    stream = read_drops(spark, purchase_dir, PURCHASE_SCHEMA, drops_per_trigger)
+    stream = read_drops(spark, purchase_dir, feed_schema("orders"), drops_per_trigger)
     run_to_end(stream, customer_growth_handler(state, customers), f"{work_dir}/checkpoint")
     return current_growth(state)

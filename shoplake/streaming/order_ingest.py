@@ -2,16 +2,8 @@
 
 The store first holds the accepted customers and products (with the
 suppliers and categories they need), each under the number of the drop it
-came in. Each micro-batch adds the rows it carries to a log of arrivals. Then it
-runs the load rules (see :func:`shoplake.plans.load.load_tables`) over all
-arrived rows from its earliest drop on and replaces those drops' partitions of
-``orders``, ``order_details`` and the reject log.
-
-So the stored rows only depend on what has arrived, never on how: a drop may come
-in several files or micro-batches, a table may have no rows in a drop, and lines
-may be read before their orders. Drops that arrive in order are each decided
-once. A micro-batch replayed after a failure replaces what the failed attempt
-wrote, in the log and in the tables.
+came in. The stream then loads ``orders`` and ``order_details`` as
+:mod:`shoplake.streaming.feed_ingest` describes.
 """
 
 from __future__ import annotations
@@ -19,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.plans.load import _record, load_tables, next_load_no, read_feed_tables
+from shoplake.plans.load import counts_per_load, load_tables, next_load_no, read_feed_tables, record
 from shoplake.plans.store import LOAD_LOG, TableStore
-from shoplake.spec import TABLES_BY_NAME, with_parents
-from shoplake.streaming.drops import ORDER_LINE_SCHEMA, PURCHASE_SCHEMA, EpochState, purchase_and_lines, rows_of, run_to_end
+from shoplake.spec import TABLES_BY_NAME, TableSpec, with_parents
+from shoplake.streaming.drops import run_to_end, tagged_drops
+from shoplake.streaming.feed_ingest import drops_of, ingest_handler
 
 STREAMED = [TABLES_BY_NAME["orders"], TABLES_BY_NAME["order_details"]]
 
@@ -39,51 +32,23 @@ def load_static_parents(spark: SparkSession, feed_dir: str, store: TableStore) -
     first = next_load_no(store)
     feed = {name: df.where(F.col("batch_no") >= first) for name, df in read_feed_tables(spark, feed_dir, specs).items()}
     if drops := drops_of(feed):
-        _record(store, load_tables(store, feed, F.col("batch_no"), drops, specs), drops, specs)
-
-
-def drops_of(feed: dict[str, DataFrame]) -> list[int]:
-    """The drop numbers in any of the tables, in order."""
-    return sorted({r["batch_no"] for rows in feed.values() for r in rows.select("batch_no").distinct().collect()})
-
-
-def order_ingest_handler(store: TableStore):
-    """The per-micro-batch step: log what arrived, then decide its drops and all later ones."""
-    arrivals = EpochState(store.spark, f"{store.root}/_arrivals", {"order": PURCHASE_SCHEMA, "line": ORDER_LINE_SCHEMA})
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        earliest = batch.agg(F.min("batch_no")).first()[0]
-        for kind, schema in (("order", PURCHASE_SCHEMA), ("line", ORDER_LINE_SCHEMA)):
-            arrivals.write(kind, rows_of(batch, kind, schema), epoch)
-        batch.unpersist()
-        if earliest is None:
-            return
-        arrived = {kind: arrivals.read(kind, upto=epoch).where(F.col("batch_no") >= earliest) for kind in ("order", "line")}
-        feed = {"orders": arrived["order"], "order_details": arrived["line"]}
-        drops = drops_of(feed)
-        counts = load_tables(store, feed, F.col("batch_no"), drops, STREAMED)
-        seen = {(t, n): (r, a) for t, n, r, a in counts}
-        rows = [(s.name, *seen.get((s.name, n), (0, 0)), n) for n in drops for s in STREAMED]
-        (
-            store.spark.createDataFrame(rows, store.schema(LOAD_LOG))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_no")
-            .parquet(ingest_log_path(store))
-        )
-
-    return handle
+        record(store, load_tables(store, feed, F.col("batch_no"), drops, specs), drops, specs)
 
 
-def ingest_log_path(store: TableStore) -> str:
-    """Rows read and accepted per streamed table and drop, kept apart from the load log.
+def log_counts(store: TableStore, counts: list[tuple[str, int, int, int]], drops: list[int], specs: list[TableSpec]) -> None:
+    """Writes rows read and accepted per streamed table and drop, kept apart from the load log.
 
     The load log marks the drops whose customers and products are stored; the
     stream's own progress is its checkpoint, and this log only reports counts.
     """
-    return f"{store.root}/_ingest_log"
+    (
+        store.spark.createDataFrame(counts_per_load(counts, drops, specs), store.schema(LOAD_LOG))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_no")
+        .parquet(f"{store.root}/_ingest_log")
+    )
 
 
 def stored_order_lines(store: TableStore) -> DataFrame:
@@ -118,6 +83,6 @@ def streaming_order_ingest(
     """
     store = TableStore(spark, f"{target}/tables")
     load_static_parents(spark, feed_dir, store)
-    stream = purchase_and_lines(spark, purchase_dir, order_line_dir, drops_per_trigger)
-    run_to_end(stream, order_ingest_handler(store), f"{target}/checkpoint")
+    stream = tagged_drops(spark, {"orders": purchase_dir, "order_details": order_line_dir}, drops_per_trigger)
+    run_to_end(stream, ingest_handler(store, STREAMED, log_counts), f"{target}/checkpoint")
     return stored_order_lines(store)

@@ -11,7 +11,7 @@ import math
 import pytest
 
 from shoplake import jobs
-from shoplake.plans import customers, sales
+from shoplake.plans import customers, orders, products, sales
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     (jobs.customer_age_histogram_rows, customers.CUSTOMER_AGE_HISTOGRAM_ROWS_SQL),
     (jobs.cumulative_customers, customers.CUMULATIVE_CUSTOMERS_SQL),
     (jobs.cumulative_customers_text_order, customers.CUMULATIVE_CUSTOMERS_TEXT_ORDER_SQL),
+    (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (jobs.order_history, orders.ORDER_HISTORY_SQL),
+    (jobs.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL),
+    (jobs.delivery_on_time_rate, orders.DELIVERY_ON_TIME_RATE_SQL),
+    (jobs.advert_sales_lift, products.ADVERT_SALES_LIFT_SQL),
+    (jobs.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.category_tree_sales, products.CATEGORY_TREE_SALES_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (jobs.audit_text_length, audits.AUDIT_TEXT_LENGTH_SQL),
     (jobs.audit_card_format, audits.AUDIT_CARD_FORMAT_SQL),
     (jobs.date_parse_audit, audits.DATE_PARSE_AUDIT_SQL),
+    (jobs.date_format_match, audits.DATE_FORMAT_MATCH_SQL),
     (jobs.row_counts, feed_checks.ROW_COUNTS_SQL),
     (jobs.type_conform, feed_checks.TYPE_CONFORM_SQL),
     (jobs.not_null_check, feed_checks.NOT_NULL_CHECK_SQL),

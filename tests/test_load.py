@@ -15,9 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import load
-from shoplake.plans.store import TableStore
+from shoplake.plans.store import REJECT_LOG, TableStore
 from shoplake.sources.feed import read_feed
 from shoplake.spec import TABLES, with_parents
+from shoplake.streaming.feed_ingest import streaming_reject_summary
 from shoplake.streaming.order_ingest import streaming_order_ingest
 from tests.sequential_load import sequential_load
 
@@ -113,6 +114,21 @@ def test_load_from_plain_csv_files(spark, scratch):
     ]
 
 
+def test_rejects_by_place_in_the_file(spark, scratch):
+    """A value with a line break is one row of the file. The rows are made up for the test."""
+    folder = Path(tempfile.mkdtemp(dir=scratch))
+    for spec in TABLES:
+        (folder / f"{spec.name}.csv").write_text(",".join(spec.column_names) + "\n")
+    (folder / "category.csv").write_text(
+        'category_name,category_id,parent_category_id,category_description\n'
+        '"Toys, old",1,,"For ""play""\nand show"\nDolls,x2,1,\nNA,3,1,\n'
+    )
+    target = tempfile.mkdtemp(dir=scratch)
+    rejects = load.csv_rejects(spark, str(folder), target).collect()
+    assert _rows(rejects) == [("category", 2, "type", "category_id"), ("category", 3, "not_null", "category_name")]
+    assert _rows(TableStore(spark, target).read("category").collect()) == [(1, "Toys, old", 'For "play"\nand show', None)]
+
+
 def test_stream_takes_drops_in_any_files(spark, small_feed, scratch):
     """Drops in two files each, one drop without lines, lines read before their orders: the rows are those of the batch load."""
     work = tempfile.mkdtemp(dir=scratch)
@@ -130,3 +146,16 @@ def test_stream_takes_drops_in_any_files(spark, small_feed, scratch):
     assert orders == _rows(batch.read("orders", upto=last).collect())
     lines = batch.read("order_details", upto=last, with_load=True).where("load_no != 2").drop("load_no")
     assert set(_rows(streamed.read("order_details").collect())) >= set(_rows(lines.collect()))
+
+
+def test_reject_counts_of_a_stream_match_the_batch_load(spark, small_feed, scratch):
+    """All nine tables in one stream, drops in two files each, stopped after the third drop and run again."""
+    work = tempfile.mkdtemp(prefix="rejects-", dir=scratch)
+    for drops in ([1, 2, 3], [4, 5]):
+        for spec in TABLES:
+            rows = read_feed(spark, small_feed, spec.feed).where(F.col("batch_no").isin(drops))
+            rows.repartition(2).write.mode("append").parquet(f"{work}/{spec.name}")
+        counts = streaming_reject_summary(spark, {s.name: f"{work}/{s.name}" for s in TABLES}, f"{work}/job", 4)
+    load.load_drops(spark, small_feed, f"{work}/batch")
+    rejects = TableStore(spark, f"{work}/batch").read(REJECT_LOG, upto=5)
+    assert _rows(counts.collect()) == _rows(load.reject_summary(rejects).collect())
