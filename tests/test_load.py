@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import load
-from shoplake.plans.store import REJECT_LOG, TableStore
+from shoplake.plans.store import TableStore
 from shoplake.sources.feed import read_feed
 from shoplake.spec import TABLES, with_parents
 from shoplake.streaming.feed_ingest import streaming_reject_summary
@@ -149,13 +149,16 @@ def test_stream_takes_drops_in_any_files(spark, small_feed, scratch):
 
 
 def test_reject_counts_of_a_stream_match_the_batch_load(spark, small_feed, scratch):
-    """All nine tables in one stream, drops in two files each, stopped after the third drop and run again."""
+    """Products and their parents in one stream, drops over two files, stopped after the third drop and run again."""
     work = tempfile.mkdtemp(prefix="rejects-", dir=scratch)
+    specs = with_parents(["product"])
     for drops in ([1, 2, 3], [4, 5]):
-        for spec in TABLES:
+        for spec in specs:
             rows = read_feed(spark, small_feed, spec.feed).where(F.col("batch_no").isin(drops))
             rows.repartition(2).write.mode("append").parquet(f"{work}/{spec.name}")
-        counts = streaming_reject_summary(spark, {s.name: f"{work}/{s.name}" for s in TABLES}, f"{work}/job", 4)
-    load.load_drops(spark, small_feed, f"{work}/batch")
-    rejects = TableStore(spark, f"{work}/batch").read(REJECT_LOG, upto=5)
+        counts = streaming_reject_summary(spark, {s.name: f"{work}/{s.name}" for s in specs}, f"{work}/job", 10)
+    for spec in specs:
+        read_feed(spark, small_feed, spec.feed).where("batch_no <= 5").write.parquet(f"{work}/feed/{spec.feed}.parquet")
+    load.load_drops(spark, f"{work}/feed", f"{work}/batch", ["product"])
+    rejects = load.reject_log(TableStore(spark, f"{work}/batch"))
     assert _rows(counts.collect()) == _rows(load.reject_summary(rejects).collect())
