@@ -80,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the packed pieces."""
+    """All stages over the ``documents`` table; returns the packed pieces with their token ids."""
     docs = table(spark, sf_dir, "documents")
     folder = new_work_dir(spark, "corpus")
     for name, stage in STAGES:

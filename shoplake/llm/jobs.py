@@ -42,8 +42,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences of at most 2048 tokens."""
-    return packing.pack(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), length=2048, end_id=0)
+    """All documents packed into training sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    packed = packing.pack(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), length=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", packing.ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

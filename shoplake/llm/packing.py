@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.session import checkpoint_root
 
@@ -80,26 +81,36 @@ def cut(n_ids: int, length: int) -> list[tuple[int, int]]:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, *, length: int, end_id: int, key: str = "doc_id") -> DataFrame:
-    """Each document's pieces, numbered within their length and the task that made them."""
+    """Each document's pieces with their ids, numbered within their length and the task that made them."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, task = _encoder(shared.value), Counter(), TaskContext.get().partitionId()
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            rows = []
+            rows, texts = [], []
             for at, text in enumerate(batch.column("text")):
-                ids = memoryview(encoder.encode(text.as_py()) + end)
+                ids = encoder.encode(text.as_py()) + end
                 for piece, (start, size) in enumerate(cut(len(ids) // 4, length)):
-                    rows.append((at, piece, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)]), task, seen[size]))
+                    rows.append((at, piece, start, size, task, seen[size]))
                     seen[size] += 1
-            at, *columns = np.array(rows, np.int64).reshape(-1, 7).T
-            names = ["key", "piece", "start", "length", "ids_crc32", "task", "nth"]
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(at)), *map(pa.array, columns)], names)
+                texts.append(ids)
+            at, *columns = np.array(rows, np.int64).reshape(-1, 6).T
+            # Pieces follow each other as the ids do, so the ids need no copy per piece.
+            ends = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+            names = ["key", "piece", "start", "length", "task", "nth", "ids"]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(at)), *map(pa.array, columns), ids], names)
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(pieces, f"key {kind}, piece long, start long, length long, ids_crc32 long, task long, nth long")
+    return rows.mapInArrow(pieces, f"key {kind}, piece long, start long, length long, task long, nth long, ids array<int>")
+
+
+@F.arrow_udf(T.LongType())
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, written as little-endian 32-bit integers."""
+    return pa.array([zlib.crc32(one.values.to_numpy().astype("<i4", copy=False)) for one in ids], pa.int64())
 
 
 def plan_slots(histogram: Iterable[tuple[int, int]], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -139,9 +150,10 @@ def pack(docs: DataFrame, tokenizer_json: str, *, length: int = 2048, end_id: in
 
     A document is its text's ids and then ``end_id``; a null or empty text is
     just that. Only a document longer than a sequence is cut. Returns per piece:
-    ``key``, piece, start (ids before it), length, ids_crc32, sequence_id and
-    offset (its place in the sequence, without gaps). Other columns of ``docs``
-    are ignored; repeated rows are packed as often as they occur.
+    ``key``, piece, start (ids before it), length, ids, sequence_id and offset
+    (its place in the sequence, without gaps), so the ids of a sequence's pieces
+    in order of offset are the sequence. Other columns of ``docs`` are ignored;
+    repeated rows are packed as often as they occur.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -161,7 +173,7 @@ def pack(docs: DataFrame, tokenizer_json: str, *, length: int = 2048, end_id: in
         "piece",
         "start",
         "length",
-        "ids_crc32",
+        "ids",
         (F.col("first_sequence") + F.floor(in_slot / F.col("each"))).alias("sequence_id"),
         (F.col("place") + in_slot % F.col("each") * F.col("length")).alias("offset"),
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shoplake.llm.jobs import packed_sequences
 from shoplake.llm.packing import ByteLevelEncoder, pack, plan_slots
 
 LENGTH = 2048
@@ -40,9 +41,11 @@ def best_fit(lengths, capacity):
     return len(room)
 
 
-def test_sample_documents(corpus, vocabulary):
+def test_sample_documents(spark, corpus, feed, vocabulary):
     docs, texts = corpus
     rows = pack(docs, vocabulary("byte_bpe_50k.json")).collect()
+    checksums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packed_sequences(spark, feed).collect()}
+    assert len(checksums) == len(rows)
     library = Tokenizer.from_str(vocabulary("byte_bpe_50k.json"))
     by_doc = defaultdict(list)
     for r in rows:
@@ -56,7 +59,8 @@ def test_sample_documents(corpus, vocabulary):
         at = 0
         for r in pieces:
             assert r["start"] == at
-            assert r["ids_crc32"] == zlib.crc32(ids[at : at + r["length"]].tobytes())
+            assert r["ids"] == ids[at : at + r["length"]].tolist()
+            assert checksums[n, r["piece"]] == zlib.crc32(ids[at : at + r["length"]].tobytes())
             at += r["length"]
         assert at == len(ids)
     assert check_layout(rows) <= 1.01 * -(-sum(r["length"] for r in rows) // LENGTH) + 1

@@ -27,3 +27,4 @@ def test_sample_documents(spark, corpus, feed):
     pieces = pipeline.run(spark, feed).collect()
     assert len({r["doc_id"] for r in pieces}) > len(texts) / 2
     assert len({(r["doc_id"], r["piece"]) for r in pieces}) == len(pieces)
+    assert all(len(r["ids"]) == r["length"] for r in pieces)
