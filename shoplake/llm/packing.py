@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from shoplake.session import checkpoint_root
 
@@ -41,13 +43,17 @@ class ByteLevelEncoder:
     """Encodes whole texts with a byte-level vocabulary, given as the text of a ``tokenizers`` file whose ids rise with its merges.
 
     Only where white space meets white space does cutting a text into words need
-    to look ahead; other texts are cut without, which is much faster.
+    to look ahead; other texts are cut without, which is much faster. Looking
+    ahead fails on about a million white-space characters in a row, so texts with
+    very long runs of them go to the slower ``tokenizers`` library.
     """
 
     WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
     SPACE_RUN = re.compile(r"\s\s")
+    LONG_SPACE_RUN = re.compile(r"(?<!\s)\s{100000}")
 
     def __init__(self, tokenizer_json: str):
+        self.tokenizer_json = tokenizer_json
         parts, letters = json.loads(tokenizer_json), byte_letters()
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in parts["model"]["vocab"].items() if t not in self.special}
@@ -56,8 +62,14 @@ class ByteLevelEncoder:
             for name, end in (("single spaces", r"|\s+"), ("any space", r"|\s+(?!\S)|\s+"))
         )
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if len(text) >= 100_000 and self.LONG_SPACE_RUN.search(text):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         encoding = self.any if self.SPACE_RUN.search(text) else self.spaced
         if any(t in text for t in self.special):
             return array("I", self.any.encode(text, allowed_special="all")).tobytes()

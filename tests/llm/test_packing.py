@@ -85,6 +85,14 @@ def test_ids_equal_the_library(vocabulary, text):
     assert np.frombuffer(ByteLevelEncoder(file).encode(text), "<u4").tolist() == ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(vocabulary, space):
+    file = vocabulary("byte_bpe_50k.json")
+    text = f"before{space * 1_200_000}after  <|endoftext|>"
+    ids = Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ByteLevelEncoder(file).encode(text), "<u4").tolist() == ids
+
+
 def test_awkward_rows(awkward, vocabulary):
     rows = pack(awkward, vocabulary("byte_bpe_50k.json")).collect()
     assert len({(r["doc_id"], r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
