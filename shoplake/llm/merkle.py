@@ -1,7 +1,9 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-A text is cut after each line break and after each sentence that a space
-follows. Every such paragraph has a hash, every section of a fixed number of
+A text is cut after each line break, after each sentence that a space follows,
+and after each full-width sentence mark. What is then still long, such as code or
+logs in one line, is cut where its letters say so: equal stretches are cut alike
+wherever they stand. Every such paragraph has a hash, every section of a fixed number of
 paragraphs hashes theirs, and the root hashes the sections. Equal roots mean
 equal texts; where roots differ, the differing sections and paragraphs show
 where the texts do.
@@ -14,14 +16,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARAGRAPH_END = r"(?<=\n|[.!?] )"
+PARAGRAPH_END = r"(?<=\n|[.!?] |[。！？｡])"
+LONGEST = 128
+BLOCK = 1 << 15
 SECTION_SIZE = 16
 
 
 def tree(text: Column) -> Column:
     """The struct of root, sections and paragraphs of a whole text; a null text is empty and has no paragraphs."""
     cut = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END, -1), lambda p: p != "")
-    return F.transform(F.array(F.transform(cut, lambda p: F.xxhash64(p))), _above)[0]
+    short = F.flatten(F.transform(cut, lambda p: F.when(F.length(p) > LONGEST, cut_by_content(p)).otherwise(F.array(p))))
+    return F.transform(F.array(F.transform(short, lambda p: F.xxhash64(p))), _above)[0]
+
+
+def cut_by_content(paragraph: Column) -> Column:
+    """A long paragraph in pieces of at most ``LONGEST`` characters.
+
+    A cut stands where the hash of the four letters before it says so, in one
+    place of 32, unless another such place is less than 16 letters ahead of it.
+    Letters are looked at in blocks, so a very long paragraph needs little memory.
+    """
+
+    def marked(letters: Column) -> Column:
+        # A line break marks a cut, as a paragraph has none of its own but at its end.
+        def mark(letter: Column, at: Column) -> Column:
+            chosen = F.xxhash64(*[F.when(at >= back, F.get(letters, at - back)) for back in range(1, 5)]) % 32 == 0
+            return F.when(chosen, F.concat(F.lit("\n"), letter)).otherwise(letter)
+
+        return F.array_join(F.transform(letters, mark), "")
+
+    def pieces(block: Column) -> Column:
+        every = F.transform(F.array(F.split(block, "", -1)), marked)[0]
+        spaced = F.regexp_replace(every, r"\n(?!\z)(?<=\n[^\n]{0,15}\n)", "")
+        return F.regexp_extract_all(spaced, F.lit(rf"[^\n]{{1,{LONGEST - 1}}}(?:\n\z)?|\n\z"), F.lit(0))
+
+    return F.flatten(F.transform(F.regexp_extract_all(paragraph, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0)), pieces))
 
 
 def _above(paragraphs: Column) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm.merkle import changed_paragraphs, compare_with_edits, likeness, tree
+from shoplake.llm.merkle import changed_paragraphs, compare_with_edits, cut_by_content, likeness, tree
 
 
 def test_edited_texts(corpus):
@@ -40,6 +42,33 @@ def test_branches_locate_edits(spark):
     assert row["near"] == pytest.approx(38 / 40)
 
 
+def one_line(seed, letters, size):
+    return "".join(random.Random(seed).choices(letters, k=size))
+
+
+@pytest.mark.parametrize("letters", ["0123456789abcdef", "天地玄黄宇宙洪荒日月盈昃辰宿列张", "abc def;(){}"])
+def test_edits_in_one_long_line(spark, letters):
+    """Invented lines without any sentence end; one has its last third replaced, one has letters put in near its start."""
+    line, other = one_line(1, letters, 6000), one_line(2, letters, 2000)
+    texts = spark.createDataFrame([(line, line[:4000] + other, line[:50] + "+++" + line[50:])], "a string, b string, c string")
+    own, replaced, shifted = (tree(F.col(c)) for c in "abc")
+    row = texts.select(likeness(own, replaced).alias("replaced"), likeness(own, shifted).alias("shifted")).first()
+    assert 0.6 < row["replaced"] < 0.75
+    assert 0.95 < row["shifted"] < 1
+
+
+def test_long_paragraphs_keep_every_letter(spark):
+    texts = [one_line(3, "abcdefgh", 70_000), one_line(4, "abcd", 300) + "\n", "x" * 1000, "天地🙂" * 100]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", cut_by_content(F.col("text")).alias("pieces")).collect()
+    assert ["".join(r["pieces"]) for r in rows] == texts
+    assert all(0 < len(p) <= 128 for r in rows for p in r["pieces"])
+
+
+def test_full_width_sentences(spark):
+    row = spark.createDataFrame([("今天天气很好。我们去公园吧！你呢？",)], "text string").select(tree(F.col("text"))["paragraphs"].alias("p")).first()
+    assert len(row["p"]) == 3
+
+
 def test_awkward_rows(awkward):
     rows = compare_with_edits(awkward).collect()
     assert len(rows) == awkward.count()
