@@ -9,13 +9,15 @@ Every string of ``length`` bytes that also starts earlier is found, in five step
 3. An anchor with different runs shows texts that agree only in part, such as at
    the edges of a passage. The bytes of those runs are fetched.
 4. Their suffixes are sorted, and of equal ones all but the earliest are repeats.
+   Where very many runs share an anchor, each batch first sorts its own, and only
+   the earliest of its equal windows meet those of other batches, window by window.
 5. The bytes that repeats cover are removed from the texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -99,6 +101,7 @@ def _pack(start: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> np.ndar
     return start << 16 | windows << 8 | anchor
 
 
+CROWDED = 1 << 62  # marks places of runs whose anchor has very many different runs
 RUN = "anchor long, content long, id long, place long"
 
 
@@ -120,13 +123,14 @@ def find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, content, ids, place))], ["anchor", "content", "id", "place"])
 
 
-def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compare_runs(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
     """Repeats (negative place), and the earliest of each kind of run whose anchor has other runs too.
 
-    Rows come sorted by anchor, content, id and place. One row is held back from
-    batch to batch, so an anchor may have any number of runs.
+    Rows come sorted by anchor, content, id and place. An anchor with more than
+    ``crowd`` kinds of runs is crowded. Up to so many rows are held back from batch
+    to batch until that is known, so an anchor may have any number of runs.
     """
-    held, held_differs = np.zeros((4, 0), np.int64), False
+    held, let_go = np.zeros((4, 0), np.int64), 0
     for batch in chain(batches, [None]):
         rows = held if batch is None else np.concatenate([held, np.stack([np.asarray(c) for c in batch.columns])], axis=1)
         known = rows[:, rows[3] < 0]
@@ -135,66 +139,94 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.ones(rows.shape[1], bool)
         first[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
         at = np.flatnonzero(first)
-        next_too = anchor[at][1:] == anchor[at][:-1]
-        differs = np.zeros(len(at), bool)
-        differs[:-1] |= next_too
-        differs[1:] |= next_too
-        differs[:1] |= held_differs
+        _, sizes = np.unique(anchor[at], return_counts=True)
+        kinds = np.repeat(sizes, sizes)
+        kinds[: sizes[:1].sum()] += let_go
         if batch is not None and len(at):
-            held, held_differs = rows[:, at[-1:]], bool(differs[-1])
-            at, differs = at[:-1], differs[:-1]
-        ids = np.concatenate([known[2], rows[2, ~first], rows[2, at[differs]]])
-        places = np.concatenate([known[3], ~rows[3, ~first], rows[3, at[differs]]])
+            keep = int(sizes[-1]) if kinds[-1] <= crowd else 1
+            held, let_go = rows[:, at[-keep:]], int(kinds[-1]) - keep
+            at, kinds = at[:-keep], kinds[:-keep]
+        differs = at[kinds > 1]
+        ids = np.concatenate([known[2], rows[2, ~first], rows[2, differs]])
+        places = np.concatenate([known[3], ~rows[3, ~first], rows[3, differs] | np.where(kinds[kinds > 1] > crowd, CROWDED, 0)])
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places)], ["id", "place"])
 
 
 def fetch_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of runs that need a closer look, grouped by 66 of them.
+    """The bytes of runs that need a closer look, grouped by 66 of them, or by whole windows if crowded.
 
     A window has room for at least 34 bytes on one side of its anchor. They join
-    the anchor in the group's hash, so that a phrase of up to 65 bytes that very
-    many texts hold does not gather their runs.
+    the anchor in the group's hash, so that a phrase of up to 65 bytes that many
+    texts hold does not gather their runs. A passage that very many texts hold
+    would, so crowded runs meet by all bytes of a window, after the batch has
+    found its own repeats. Those are passed on as a negative start without bytes.
     """
     side = (length - ANCHOR) // 2
     for batch in batches:
-        rows = []
+        rows, crowded = [], []
         for name, text, places in zip(*(batch.column(c) for c in ("id", "text", "places")), strict=True):
             raw = text.as_py().encode()
-            for place in places.as_py():
+            for marked in places.as_py():
+                place = marked & ~CROWDED
                 start, windows, anchor = place >> 16, place >> 8 & 255, (place >> 16) + (place & 255)
+                if marked & CROWDED:
+                    crowded.append((name.as_py(), start, raw[start : start + windows - 1 + length]))
+                    continue
                 middle = min(max(anchor - side + 1, start), start + windows)
                 if start < middle:
                     rows.append((xxh64_intdigest(raw[anchor - side : anchor + ANCHOR], 1), name.as_py(), start, raw[start : middle - 1 + length]))
                 if middle < start + windows:
                     last = start + windows - 1
                     rows.append((xxh64_intdigest(raw[anchor : anchor + ANCHOR + side], 2), name.as_py(), middle, raw[middle : last + length]))
+        if crowded:
+            ids, starts, pieces = zip(*crowded, strict=True)
+            piece, within, again = repeated_windows(np.array(ids), np.array(starts), pieces, length)
+            for n, place in zip(*repeated_stretches(np.array(starts)[piece] + within, piece, again), strict=True):
+                rows.append((xxh64_intdigest(str(ids[n])), ids[n], int(place), b""))
+            for n, at in zip(piece[~again].tolist(), within[~again].tolist(), strict=True):
+                window = pieces[n][at : at + length]
+                rows.append((xxh64_intdigest(window, 3), ids[n], starts[n] + at, window))
         if rows:
             group, ids, starts, pieces = zip(*rows, strict=True)
             arrays = [pa.array(np.array(group, np.uint64).view(np.int64)), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, ["bucket", "id", "start", "bytes"])
 
 
+def repeated_windows(ids: np.ndarray, starts: np.ndarray, pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of the pieces: its piece, its place there, and whether an equal one starts earlier."""
+    sizes = np.array([len(p) for p in pieces])
+    windows = sizes - length + 1
+    piece = np.repeat(np.arange(len(pieces)), windows)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    order, same = sort_suffixes(data, (np.cumsum(sizes) - sizes)[piece] + within, length)
+    kind = np.cumsum(~same)
+    earliest = np.lexsort(((starts[piece] + within)[order], ids[piece][order], kind))
+    again = np.zeros(len(order), bool)
+    again[order[earliest[1:]]] = kind[1:] == kind[:-1]
+    return piece, within, again
+
+
+def repeated_stretches(starts: np.ndarray, piece: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces with repeated windows, and the place from the first to the last of them."""
+    at = np.flatnonzero(again)
+    found, first = np.unique(piece[at], return_index=True)
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    return found, ~_pack(starts[at[first]], starts[at[last]] - starts[at[first]] + 1, 0)
+
+
 def sort_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From the first to the last window of each piece that also starts earlier."""
+    """From the first to the last window of each piece that also starts earlier, and the repeats known before."""
     for rows in whole_groups(batches, "bucket"):
-        pieces = rows.column("bytes").to_pylist()
-        sizes = np.array([len(p) for p in pieces])
-        windows = sizes - length + 1
-        piece = np.repeat(np.arange(len(pieces)), windows)
-        within = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-        ids, starts = rows.column("id").to_numpy()[piece], rows.column("start").to_numpy()[piece] + within
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        order, same = sort_suffixes(data, (np.cumsum(sizes) - sizes)[piece] + within, length)
-        kind = np.cumsum(~same)
-        earliest = np.lexsort((starts[order], ids[order], kind))
-        again = np.zeros(len(order), bool)
-        again[order[earliest[1:]]] = kind[1:] == kind[:-1]
-        at = np.flatnonzero(again)
-        if len(at):
-            _, first = np.unique(piece[at], return_index=True)
-            last = np.append(first[1:], len(at)) - 1
-            place = ~_pack(starts[at[first]], starts[at[last]] - starts[at[first]] + 1, 0)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[at[first]]), pa.array(place)], ["id", "place"])
+        ids, starts = rows.column("id").to_numpy(), rows.column("start").to_numpy()
+        known = starts < 0
+        if known.any():
+            yield pa.RecordBatch.from_arrays([pa.array(ids[known]), pa.array(starts[known])], ["id", "place"])
+            rows, ids, starts = rows.filter(pa.array(~known)), ids[~known], starts[~known]
+        if len(ids):
+            piece, within, again = repeated_windows(ids, starts, rows.column("bytes").to_pylist(), length)
+            found, places = repeated_stretches(starts[piece] + within, piece, again)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(places)], ["id", "place"])
 
 
 def covered(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,11 +239,11 @@ def covered(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return begins[opens], reach[np.append(np.flatnonzero(opens)[1:] - 1, len(places) - 1)] if len(places) else reach
 
 
-def repeated_places(rows: DataFrame, length: int) -> DataFrame:
+def repeated_places(rows: DataFrame, length: int, crowd: int) -> DataFrame:
     """``id``, ``text`` and ``places`` (repeated windows, packed; null if none) of every row; ``id`` is unique."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = rows.mapInArrow(lambda b: find_runs(b, length), RUN).repartition(parts, "anchor").sortWithinPartitions("anchor", "content", "id", "place")
-    found = runs.mapInArrow(compare_runs, "id long, place long").groupBy("id").agg(F.collect_list("place").alias("places")).checkpoint()
+    found = runs.mapInArrow(lambda b: compare_runs(b, crowd), "id long, place long").groupBy("id").agg(F.collect_list("place").alias("places")).checkpoint()
     texts = rows.repartition(parts, "id")
     unclear = found.select("id", F.filter("places", lambda p: p >= 0).alias("places")).filter(F.size("places") > 0)
     pieces = texts.join(unclear, "id").select("id", "text", "places").mapInArrow(lambda b: fetch_bytes(b, length), "bucket long, id long, start long, bytes binary")
@@ -228,7 +260,7 @@ def repeated_places(rows: DataFrame, length: int) -> DataFrame:
     return texts.join(repeats, "id", "left").select("id", "text", "places")
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 100, key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 100, key: str = "doc_id", crowd: int = 10_000) -> DataFrame:
     """Removes every byte of a text that is part of ``length`` bytes which also start earlier.
 
     Earlier means in a row with a smaller ``key``, or before in the same text.
@@ -238,7 +270,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, key: str = "doc_id") -
 
     Returns ``key``, n_bytes, n_removed, n_spans (maximal stretches removed),
     kept_sha256 and kept (the text that is left; characters cut in part go).
-    ``length`` is 64 to 250. Other columns of ``docs`` are ignored.
+    ``length`` is 64 to 250. Other columns of ``docs`` are ignored. Passages whose
+    surroundings differ in more than ``crowd`` ways are compared window by window,
+    so that no task has to hold them all; the result is the same.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -262,7 +296,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, key: str = "doc_id") -
                 out.append((len(raw), len(raw) - len(kept), len(begins), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, zip(*out, strict=True))], ["id", *CUT])
 
-    result = repeated_places(unique, length).mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    result = repeated_places(unique, length, crowd).mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
     if names is None:
         return result.withColumn("id", F.col("id").cast(docs.schema[key].dataType)).withColumnRenamed("id", key)
     named = names.join(result, "id").drop("id")

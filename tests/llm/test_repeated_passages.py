@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoplake.llm.repeated_passages import remove_repeats
+from shoplake.llm.repeated_passages import compare_runs, fetch_bytes, find_runs, remove_repeats
 from shoplake.llm.suffix_sort import sort_suffixes
 
 
@@ -28,8 +30,8 @@ def without_repeats(texts: dict[int, str], length: int) -> dict[int, tuple[int,
     return out
 
 
-def found_in(docs, length):
-    rows = remove_repeats(docs, length=length).collect()
+def found_in(docs, length, **options):
+    rows = remove_repeats(docs, length=length, **options).collect()
     return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows}
 
 
@@ -46,7 +48,9 @@ def test_mixed_passages(documents, length):
     texts += [texts[3], texts[3][5:], "ab" * 400, "ab" * 300 + "c", "z" * 900, "", None, passages[0] * 3, "x" * length, "x" * length]
     rng.shuffle(texts)
     docs = documents(texts)
-    assert found_in(docs, length) == without_repeats({n: t or "" for n, t in enumerate(texts)}, length)
+    expected = without_repeats({n: t or "" for n, t in enumerate(texts)}, length)
+    assert found_in(docs, length) == expected
+    assert found_in(docs, length, crowd=3) == expected
 
 
 def test_sample_documents(corpus):
@@ -60,6 +64,23 @@ def test_common_phrase_in_different_surroundings(documents):
     assert found_in(documents(texts), 100) == without_repeats(dict(enumerate(texts)), 100)
 
 
+def test_shared_footer_gathers_no_large_group():
+    """11,000 texts end alike, each after words of its own; no group of bytes to compare may hold them all."""
+    footer = "".join(random.Random(5).choices("abcdefgh ", k=120))
+    texts = [f"{hashlib.sha256(str(n).encode()).hexdigest()}{footer}" for n in range(11_000)]
+    docs = pa.table({"id": range(len(texts)), "text": texts})
+    runs = pa.Table.from_batches(find_runs(docs.to_batches(max_chunksize=1000), 100))
+    runs = runs.sort_by([(c, "ascending") for c in ("anchor", "content", "id", "place")])
+    places = defaultdict(list)
+    for batch in compare_runs(runs.to_batches(max_chunksize=1000), 10_000):
+        for n, place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if place >= 0:
+                places[n].append(place)
+    unclear = pa.table({"id": list(places), "text": [texts[n] for n in places], "places": list(places.values())})
+    groups = Counter(b for batch in fetch_bytes(unclear.to_batches(max_chunksize=1000), 100) for b in batch.column("bucket").to_pylist())
+    assert max(groups.values()) <= 200
+
+
 def test_awkward_rows(awkward):
     rows = remove_repeats(awkward).collect()
     assert len(rows) == awkward.count()
