@@ -104,11 +104,14 @@ def shard_rows(
         ahead.append((part, total))
         total += count
     ranked = ordered.join(F.broadcast(spark.createDataFrame(ahead, "part int, ahead long")), "part")
-    rank = F.col("ahead") + F.col("nth")
-    shard, first = F.expr(f"(ahead + nth) * {shards} div {max(total, 1)}"), F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard.cast("int")).select(
-        F.col("key").alias(key), "size", "text_crc32", "curve", "shard", (rank - first).cast("long").alias("slot")
-    )
+    placed = with_places(ranked.withColumn("rank", F.col("ahead") + F.col("nth")), total, shards)
+    return placed.select(F.col("key").alias(key), "size", "text_crc32", "curve", "shard", "slot")
+
+
+def with_places(ranked: DataFrame, total: int, shards: int) -> DataFrame:
+    """Adds the shard and the slot in it to rows that have a ``rank`` below ``total``."""
+    first = F.expr(f"(cast(shard as bigint) * {total} + {shards - 1}) div {shards}")
+    return ranked.withColumn("shard", F.expr(f"cast(cast(rank as bigint) * {shards} div {max(total, 1)} as int)")).withColumn("slot", F.col("rank") - first)
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, *, key: str = "doc_id") -> None:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm.curve_shards import hilbert_index, shard_rows, write_shards
+from shoplake.llm.curve_shards import hilbert_index, shard_rows, with_places, write_shards
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3)])
@@ -33,6 +33,12 @@ def test_even_shards(corpus):
         assert (r["size"], r["text_crc32"]) == (len(raw) + 16, zlib.crc32(raw))
 
 
+@pytest.mark.parametrize("total", [60_000_000, 5_000_000_000])
+def test_places_among_very_many_rows(spark, total):
+    ranks = spark.createDataFrame([(0,), (total // 40 - 1,), (total // 40 * 39,), (total - 1,)], "rank long")
+    assert [(r["shard"], r["slot"]) for r in with_places(ranks, total, 40).collect()] == [(0, 0), (0, total // 40 - 1), (39, 0), (39, total // 40 - 1)]
+
+
 def test_shards_cover_small_ranges(corpus):
     docs, _ = corpus
     placed = shard_rows(docs, shards=40).join(docs, "doc_id")
