@@ -9,7 +9,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, curve_shards, language_id, merkle, neighbours, packing, quality, repeated_passages, secret_scan, simhash
+from shoplake.llm import (
+    bpe,
+    centroid_clusters,
+    curve_shards,
+    dataset_manifest,
+    language_id,
+    merkle,
+    neighbours,
+    packing,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    secret_scan,
+    simhash,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +125,24 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     return neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, after five rounds."""
+    found = centroid_clusters.cluster_vectors(table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def checked_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices that about half of them lost their line breaks."""
+    received = F.when(fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    proved = dataset_manifest.check_against_manifest(table(spark, tables_dir, "documents"), received={"text": received})
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    cut = repeated_lines.remove_repeated_lines(table(spark, tables_dir, "documents"), min_documents=10)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
