@@ -15,14 +15,14 @@ import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -92,8 +92,25 @@ def cut(n_ids: int, length: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, length) for start in range(first, n_ids, length))]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_json: str, *, length: int, end_id: int, key: str = "doc_id") -> DataFrame:
-    """Each document's pieces with their ids, numbered within their length and the task that made them."""
+def id_type(tokenizer_json: str, end_id: int) -> str:
+    """The narrowest numpy type that holds every id: two bytes for vocabularies of up to 65,536 entries, else four."""
+    parts = json.loads(tokenizer_json)
+    highest = max([end_id, *parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
+def wide_ids(kind: str) -> Callable[[Column], Column]:
+    """A function that reads a column of ids packed as ``kind`` into lists of integers."""
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def widen(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(ids, kind).astype(np.int32) for ids in packed.to_pylist()], pa.list_(pa.int32()))
+
+    return widen
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer_json: str, kind: str, *, length: int, end_id: int, key: str = "doc_id") -> DataFrame:
+    """Each document's pieces with their ids packed as ``kind``, numbered within their length and the task that made them."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +126,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, *, length: int, end_i
                 texts.append(ids)
             at, *columns = np.array(rows, np.int64).reshape(-1, 6).T
             # Pieces follow each other as the ids do, so the ids need no copy per piece.
-            ends = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+            ids = np.frombuffer(b"".join(texts), "<u4").astype(kind)
+            ends = (np.concatenate([[0], np.cumsum(columns[2])]) * ids.itemsize).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             names = ["key", "piece", "start", "length", "task", "nth", "ids"]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(at)), *map(pa.array, columns), ids], names)
 
-    kind = docs.schema[key].dataType.simpleString()
+    key_type = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(pieces, f"key {kind}, piece long, start long, length long, task long, nth long, ids array<int>")
+    return rows.mapInArrow(pieces, f"key {key_type}, piece long, start long, length long, task long, nth long, ids binary")
 
 
 @F.arrow_udf(T.LongType())
@@ -165,11 +183,13 @@ def pack(docs: DataFrame, tokenizer_json: str, *, length: int = 2048, end_id: in
     ``key``, piece, start (ids before it), length, ids, sequence_id and offset
     (its place in the sequence, without gaps), so the ids of a sequence's pieces
     in order of offset are the sequence. Other columns of ``docs`` are ignored;
-    repeated rows are packed as often as they occur.
+    repeated rows are packed as often as they occur. Ids move in two bytes each
+    where the vocabulary allows it.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    pieces = tokenized_pieces(docs, tokenizer_json, length=length, end_id=end_id, key=key).checkpoint()
+    kind = id_type(tokenizer_json, end_id)
+    pieces = tokenized_pieces(docs, tokenizer_json, kind, length=length, end_id=end_id, key=key).checkpoint()
     made = pieces.groupBy("length", "task").count()
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = made.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
@@ -185,7 +205,7 @@ def pack(docs: DataFrame, tokenizer_json: str, *, length: int = 2048, end_id: in
         "piece",
         "start",
         "length",
-        "ids",
+        wide_ids(kind)("ids").alias("ids"),
         (F.col("first_sequence") + F.floor(in_slot / F.col("each"))).alias("sequence_id"),
         (F.col("place") + in_slot % F.col("each") * F.col("length")).alias("offset"),
     )

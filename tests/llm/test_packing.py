@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplake.llm.jobs import packed_sequences
-from shoplake.llm.packing import ByteLevelEncoder, pack, plan_slots
+from shoplake.llm.packing import ByteLevelEncoder, id_type, pack, plan_slots
 
 LENGTH = 2048
 
@@ -93,6 +94,21 @@ def test_very_long_white_space(vocabulary, space):
     assert np.frombuffer(ByteLevelEncoder(file).encode(text), "<u4").tolist() == ids
 
 
+def test_ids_beyond_two_bytes(documents, vocabulary):
+    file = json.loads(vocabulary("byte_bpe_50k.json"))
+    text = "Some words, <|later|> and others."
+    narrow = Tokenizer.from_str(json.dumps(file)).encode("Some words, ", add_special_tokens=False).ids
+    # An added token far behind the others, made up for this test.
+    file["added_tokens"].append(file["added_tokens"][0] | {"id": 70_001, "content": "<|later|>"})
+    file["model"]["vocab"]["<|later|>"] = 70_001
+    assert id_type(vocabulary("byte_bpe_50k.json"), 0) == "<u2"
+    assert id_type(json.dumps(file), 0) == "<u4"
+    assert id_type(vocabulary("byte_bpe_50k.json"), 65_536) == "<u4"
+    (row,) = pack(documents([text]), json.dumps(file), end_id=80_000).collect()
+    assert row["ids"][: len(narrow) + 1] == [*narrow, 70_001]
+    assert row["ids"][-1] == 80_000
+
+
 def test_awkward_rows(awkward, vocabulary):
     rows = pack(awkward, vocabulary("byte_bpe_50k.json")).collect()
     assert len({(r["doc_id"], r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
