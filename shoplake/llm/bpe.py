@@ -168,9 +168,12 @@ class SpacedText:
     """Encodes and decodes whole texts through a bounded memory of what stands between spaces.
 
     For vocabularies that drop white space no word crosses a space, so a text's
-    ids are its parts' ids in order.
+    ids are its parts' ids in order. Long parts, such as lines of a script without
+    spaces, seldom come twice and aren't remembered.
     """
 
+    LONGEST_KNOWN = 64
+
     def __init__(self, encoder: PrefixEncoder, memory_entries: int = 400_000):
         self.encoder = encoder
         self.memory_entries = memory_entries
@@ -186,7 +189,7 @@ class SpacedText:
         known = self.parts
         if fresh := {part: self._part(part) for part in set(parts).difference(known)}:
             if len(known) < self.memory_entries:
-                known.update(fresh)
+                known.update({part: own for part, own in fresh.items() if len(part) <= self.LONGEST_KNOWN})
             found = [known.get(part) or fresh[part] for part in parts]
         else:
             found = [known[part] for part in parts]

@@ -57,6 +57,17 @@ def test_any_text(both, text):
     check(both, text)
 
 
+def test_memory_stays_small_without_spaces(both):
+    library, _ = both
+    texts = SpacedText(PrefixEncoder(library.to_str()))
+    for n in range(300):
+        text = "".join(chr(0x4E00 + (n * 7919 + at * at) % 20000) for at in range(500))
+        ids, _ = texts.encode_decode(f"{text} word{n % 3} {text}")
+        assert len(ids) > 0
+    assert set(texts.parts) == {"word0", "word1", "word2"}
+    assert all(len(word) <= 64 for word in texts.encoder.words)
+
+
 def test_awkward_rows(awkward, vocabulary):
     file = vocabulary("word_bpe_49k.json")
     rows = encode_and_decode(awkward, file, with_ids=True).collect()
