@@ -64,24 +64,21 @@ def box_distances(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
 
 
 @dataclass(frozen=True)
-class Projection:
-    """The projection, and the cells that the top of the kd-tree cuts: planes by depth, in heap order."""
+class Cells:
+    """The cells that the top of the kd-tree cuts from the projected space: planes by depth, in heap order."""
 
-    directions: np.ndarray
     axes: np.ndarray
     planes: np.ndarray
 
-    def cells(self, projected: np.ndarray) -> np.ndarray:
+    def of(self, projected: np.ndarray) -> np.ndarray:
         node = np.zeros(len(projected), np.int64)
         for _ in range((len(self.axes) + 1).bit_length() - 1):
             node = 2 * node + 1 + (projected[np.arange(len(node)), self.axes[node]] > self.planes[node])
         return node - len(self.axes)
 
 
-def fit_projection(sample: np.ndarray, width: int, depth: int, dimensions: int) -> Projection:
+def cut_cells(projected: np.ndarray, depth: int) -> Cells:
     """Cuts the projected sample ``depth`` times, each time at the median of the widest dimension."""
-    directions = np.random.default_rng(7).standard_normal((width, dimensions))
-    projected = sample @ directions
     axes, planes = np.zeros(2**depth - 1, np.int64), np.zeros(2**depth - 1)
     rows = {0: np.arange(len(projected))}
     for node in range(2**depth - 1):
@@ -91,7 +88,7 @@ def fit_projection(sample: np.ndarray, width: int, depth: int, dimensions: int)
             planes[node] = np.median(own[:, axes[node]])
         upper = own[:, axes[node]] > planes[node]
         rows[2 * node + 1], rows[2 * node + 2] = rows[node][~upper], rows[node][upper]
-    return Projection(directions, axes, planes)
+    return Cells(axes, planes)
 
 
 def search_cell(queries: pd.DataFrame, candidates: pd.DataFrame, directions: np.ndarray, k: int, confidence: float) -> pd.DataFrame:
@@ -123,6 +120,19 @@ def search_cell(queries: pd.DataFrame, candidates: pd.DataFrame, directions: np.
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def deal(asked: DataFrame, candidates: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``block`` of their cell in which they meet.
+
+    A cell with more than ``block_queries`` queries is split into blocks, and only
+    its candidates are copied, once for each. Candidates of cells that no query
+    visits are left out.
+    """
+    loads = asked.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).cast("int").alias("blocks"))
+    queries = asked.join(loads, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    copies = candidates.join(loads, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return queries.drop("blocks"), copies.drop("blocks")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -134,7 +144,7 @@ def nearest_neighbours(
     confidence: float = 0.98,
     cell_rows: int = 16_384,
     block_queries: int = 8_192,
-    sample_rows: int = 20_000,
+    sample_rows: int = 100_000,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for each row where ``is_query``: query_id, rank, vec_id and score.
 
@@ -142,14 +152,14 @@ def nearest_neighbours(
     smaller ``key``. Every row is a candidate; only the planes that cut the cells
     come from a sample of at most ``sample_rows`` rows. Vectors that are null,
     zero, of another length than most, or hold a null or non-finite component
-    take no part. Rows with equal ``key`` never find each other. An empty table
-    gives no rows.
+    take no part. Rows with equal ``key`` never find each other, and rows equal in
+    ``key`` and vector count once. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(vector, lambda x: x != 0)
     rows = vectors.filter(F.col(key).isNotNull() & usable).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    sizes = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("count"), F.count_if("asks").alias("asking"))
+    sizes = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("count"))
     widths = sizes.orderBy(F.desc("count"), "width").first()
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -157,19 +167,21 @@ def nearest_neighbours(
     rows = rows.filter(F.size("vector") == width)
     # Of equal vectors only the first k + 1 can be among anyone's k nearest, as ties go to the smaller key.
     same = Window.partitionBy("vector").orderBy("id")
-    candidates = rows.select("id", "vector").withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1).drop("nth")
+    candidates = rows.select("id", "vector").distinct().withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1).drop("nth")
     drawn = F.xxhash64("id").bitwiseAND((1 << 52) - 1) < int(min(1.0, sample_rows / count / 1.2) * (1 << 52))
-    sample = np.array([r["vector"] for r in rows.filter(drawn).select("vector").limit(sample_rows).toLocalIterator()]).reshape(-1, width)
+    directions = np.random.default_rng(7).standard_normal((width, dimensions))
+
+    @F.pandas_udf("array<double>")
+    def project(vector: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(vector.to_numpy()) @ directions)) if len(vector) else pd.Series([], dtype=object)
+
+    sample = rows.filter(drawn).limit(sample_rows).select(project("vector").alias("at")).toPandas()["at"]
     depth = max(0, math.ceil(math.log2(count / cell_rows)))
-    projection = fit_projection(sample, width, depth, dimensions)
+    cells = cut_cells(np.array(sample.tolist()).reshape(-1, dimensions), depth)
 
     @F.pandas_udf("int")
     def cell_of(vector: pd.Series) -> pd.Series:
-        return pd.Series(projection.cells(np.stack(vector.to_numpy()) @ projection.directions)) if len(vector) else pd.Series([], dtype="int64")
-
-    @F.pandas_udf("array<double>")
-    def project(vector: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(vector.to_numpy()) @ projection.directions)) if len(vector) else pd.Series([], dtype=object)
+        return pd.Series(cells.of(np.stack(vector.to_numpy()) @ directions)) if len(vector) else pd.Series([], dtype="int64")
 
     candidates = candidates.withColumn("cell", cell_of("vector")).checkpoint()
     edges = candidates.select("cell", F.posexplode(project("vector")).alias("axis", "x")).groupBy("cell", "axis").agg(F.min("x"), F.max("x")).collect()
@@ -177,19 +189,17 @@ def nearest_neighbours(
     for cell, axis, low, high in edges:
         boxes[:, cell, axis] = low, high
     filled = np.array(sorted({e["cell"] for e in edges}))
-    queries = rows.filter("asks").select("id", "vector", cell_of("vector").alias("home"))
-    blocks = max(1, math.ceil(widths["asking"] / block_queries))
-    dealt = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = rows.filter("asks").select("id", "vector").distinct().withColumn("home", cell_of("vector"))
 
     def search(asked: DataFrame) -> DataFrame:
-        own = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).groupBy("cell", "block")
+        asked, copies = deal(asked, candidates, block_queries)
 
         def visit(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
             if queries.empty or candidates.empty:
                 return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-            return search_cell(queries, candidates, projection.directions, k, confidence)
+            return search_cell(queries, candidates, directions, k, confidence)
 
-        return own.cogroup(dealt.groupBy("cell", "block")).applyInPandas(visit, "query_id long, vec_id long, score double")
+        return asked.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block")).applyInPandas(visit, "query_id long, vec_id long, score double")
 
     at_home = search(queries.select("id", "vector", F.col("home").alias("cell"), F.lit(float("inf")).alias("bound"))).checkpoint()
     known = at_home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.max("score")).otherwise(F.lit(float("inf"))).alias("bound"))
@@ -198,7 +208,7 @@ def nearest_neighbours(
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                points = np.stack(batch["vector"].to_numpy()) @ projection.directions
+                points = np.stack(batch["vector"].to_numpy()) @ directions
                 away = np.stack([box_distances(p, boxes[0, filled], boxes[1, filled]) for p in points])
                 limit = batch["bound"].to_numpy()[:, None] ** 2 * reach
                 row, cell = np.nonzero((away <= limit) & (filled != batch["home"].to_numpy()[:, None]))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm.neighbours import chi_square_quantile, chi_square_share, nearest_neighbours
+from shoplake.llm.jobs import nearest_embeddings
+from shoplake.llm.neighbours import chi_square_quantile, chi_square_share, deal, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, id string, vector string, cell string"
 
@@ -43,6 +44,33 @@ def test_unusable_vectors_and_ties(spark):
     assert by_query == {0: [1, 2, 9], 1: [0, 2, 9], 2: [0, 1, 9], 3: [0, 1, 2], 9: [0, 1, 2]}
 
 
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(1)
+    vectors = {n: rng.standard_normal(4).astype(np.float32).astype(float) for n in range(30)}
+    found = nearest_neighbours(table(spark, [*vectors.items()] * 3), F.col("vec_id") < 3, k=5).collect()
+    for query in range(3):
+        own = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        assert own == [(rank + 1, n) for rank, (_, n) in enumerate(nearest(vectors, query, 5))]
+
+
+def test_only_busy_cells_are_copied(spark):
+    queries = spark.createDataFrame([(n, 0) for n in range(25)] + [(n, 1) for n in range(5)], "id long, cell int")
+    candidates = spark.createDataFrame([(n, n % 4) for n in range(40)], "id long, cell int")
+    asked, copies = deal(queries, candidates, 10)
+    assert asked.count() == 30
+    assert {tuple(r) for r in copies.groupBy("cell", "block").count().collect()} == {(0, 0, 10), (0, 1, 10), (0, 2, 10), (1, 0, 10)}
+
+
+def test_sample_embeddings(spark, feed):
+    rows = spark.read.parquet(f"{feed}/embeddings.parquet").collect()
+    vectors = {r["vec_id"]: np.array(r["embedding"], float) for r in rows if r["embedding"] and None not in r["embedding"]}
+    found = {(r["query_id"], r["vec_id"]): r["score"] for r in nearest_embeddings(spark, feed).collect()}
+    expected = {(q, n): d for q in vectors if q % 100 == 0 for d, n in nearest(vectors, q, 10)}
+    assert len(found) == len(expected)
+    assert len(found.keys() & expected.keys()) >= 0.9 * len(expected)
+    assert all(found[pair] == pytest.approx(expected[pair], rel=1e-12) for pair in found.keys() & expected.keys())
+
+
 def test_few_rows_and_none(spark):
     found = nearest_neighbours(table(spark, [(0, [1, 0]), (1, [0, 1])]), F.col("vec_id") == 0).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(0, 1, 1)]
