@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import keys
-from shoplake.plans import audits, customers, feed_checks, load, orders, products, report, sales
+from shoplake.plans import audits, corrections, customers, feed_checks, load, orders, products, report, sales
+from shoplake.plans import visits as visit_plans
 from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
 from shoplake.session import new_work_dir
@@ -130,6 +131,11 @@ def city_median_order_value(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales.city_median_order_value(_data(spark, feed_dir))
 
 
+def sales_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales by city, category and quarter with every subtotal."""
+    return sales.sales_cube(_data(spark, feed_dir))
+
+
 # Products and orders -------------------------------------------------------
 
 
@@ -153,6 +159,17 @@ def order_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return orders.order_history(_feed(spark, feed_dir, "purchase"))
 
 
+def order_state_at_delivery(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What was known of each order when its delivery was reported."""
+    return orders.order_state_at_delivery(_feed(spark, feed_dir, "purchase"), _feed(spark, feed_dir, "delivery"))
+
+
+def revenue_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily revenue kept right over all drops: every day that each drop changed."""
+    tables = [_feed(spark, feed_dir, name) for name in ("purchase", "order_line", "product")]
+    return corrections.stored_daily_revenue(*tables, new_work_dir(spark, "daily-revenue"))
+
+
 def payment_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders that are unpaid, paid twice, paid though cancelled, or unknown."""
     return orders.payment_reconciliation(_data(spark, feed_dir))
@@ -221,6 +238,21 @@ def customer_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
     return customers.customer_retention(_data(spark, feed_dir))
 
 
+def second_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The share of customers who have ordered again within each number of days."""
+    return customers.second_order_time(_data(spark, feed_dir))
+
+
+def buyers_by_period(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many different customers bought from each category in any span of months."""
+    return customers.buyers_by_period(_data(spark, feed_dir), new_work_dir(spark, "monthly-buyers"))
+
+
+def visits(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Users' visits to the shop and the purchases in each."""
+    return visit_plans.visits(_feed(spark, feed_dir, "events"))
+
+
 def customer_account_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer accounts that share an email or phone, directly or through others."""
     return customers.customer_account_groups(_feed(spark, feed_dir, "shopper"))

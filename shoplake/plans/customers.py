@@ -141,6 +141,57 @@ def customer_retention(data: ShopData) -> DataFrame:
     )
 
 
+def second_order_time(data: ShopData) -> DataFrame:
+    """The share of customers who have ordered again within each number of days.
+
+    A survival estimate: who hasn't returned yet counts among those waiting for as
+    long as their orders could be seen, up to the latest order of all. A customer's
+    dates are at most as many as there are days, and so are the result's rows.
+    Columns: days, returned, waiting, share_returned.
+    """
+    orders = data.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    dates = orders.groupBy("customer_id").agg(F.array_sort(F.collect_set("order_date")).alias("dates"))
+    first, second = (F.get("dates", F.lit(n)) for n in (0, 1))
+    latest = orders.agg(F.max("order_date").alias("latest"))
+    followed = dates.crossJoin(F.broadcast(latest)).groupBy(F.datediff(F.coalesce(second, "latest"), first).alias("days"))
+    counts = followed.agg(F.count(second).alias("returned"), F.count("*").alias("customers"))
+    at_least = Window.orderBy(F.desc("days"))
+    returns = counts.withColumn("waiting", F.sum("customers").over(at_least)).where("returned > 0")
+    stayed_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
+    return returns.select("days", "returned", "waiting", (1 - stayed_away).alias("share_returned"))
+
+
+def monthly_buyers(data: ShopData, accuracy: int = 14) -> DataFrame:
+    """A sketch of each category's different customers in each calendar month: category_id, month, buyers.
+
+    Sketches of months can be joined without counting a customer twice. With ``2 **
+    accuracy`` registers their standard error is about 0.8% by default.
+    """
+    orders = data.orders.where((F.col("status_of_order") == "Processed") & F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    products = data.products.where(F.col("category_id").isNotNull()).select("product_id", "category_id")
+    bought = data.lines.join(orders.select("order_id", "customer_id", F.trunc("order_date", "month").alias("month")), "order_id")
+    sketch = F.hll_sketch_agg("customer_id", accuracy).alias("buyers")
+    return bought.join(products, "product_id").groupBy("category_id", "month").agg(sketch)
+
+
+def buyers_in_spans(summaries: DataFrame) -> DataFrame:
+    """Different customers in every span of months, from the sketches of :func:`monthly_buyers` alone.
+
+    Columns: category_id, from_month, to_month, buyers.
+    """
+    starts = summaries.select("category_id", F.col("month").alias("from_month"))
+    spans = starts.join(summaries, "category_id").where(F.col("month") >= F.col("from_month"))
+    so_far = Window.partitionBy("category_id", "from_month").orderBy("month")
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far))
+    return spans.select("category_id", "from_month", F.col("month").alias("to_month"), buyers.alias("buyers"))
+
+
+def buyers_by_period(data: ShopData, target: str) -> DataFrame:
+    """Stores the monthly sketches under ``target`` and reads every span of months from them."""
+    monthly_buyers(data).write.mode("overwrite").parquet(target)
+    return buyers_in_spans(data.orders.sparkSession.read.parquet(target))
+
+
 def customer_account_groups(shopper: DataFrame) -> DataFrame:
     """Accounts that share an email or phone, directly or through other accounts.
 
@@ -241,3 +292,26 @@ sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY coh
 SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_later, cohort_size,
        count(*) AS active_customers, count(*) / cohort_size AS retention
 FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""
+
+SECOND_ORDER_TIME_SQL = f"""{_V}, dated AS (
+  SELECT customer_id, order_date, min(order_date) OVER (PARTITION BY customer_id) AS first, max(order_date) OVER () AS latest
+  FROM orders_t WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), followed AS (
+  SELECT customer_id, coalesce(min(order_date) FILTER (WHERE order_date > first), latest) - first AS days,
+         count(*) FILTER (WHERE order_date > first) > 0 AS back
+  FROM dated GROUP BY customer_id, first, latest
+), returns AS (
+  SELECT days, count(*) AS returned, (SELECT count(*) FROM followed f WHERE f.days >= r.days) AS waiting
+  FROM followed r WHERE back GROUP BY days
+)
+SELECT CAST(days AS INT) AS days, returned, waiting, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS share_returned FROM returns"""
+
+# The exact numbers that the sketches of buyers estimate.
+BUYERS_BY_PERIOD_SQL = f"""{_V}, bought AS (
+  SELECT DISTINCT category_id, customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM lines_t JOIN orders_t USING (order_id) JOIN products_t USING (product_id)
+  WHERE status_of_order = 'Processed' AND order_date IS NOT NULL AND customer_id IS NOT NULL AND category_id IS NOT NULL
+), months AS (SELECT DISTINCT category_id, month FROM bought)
+SELECT category_id, a.month AS from_month, b.month AS to_month, count(DISTINCT customer_id) AS buyers
+FROM months a JOIN months b USING (category_id) JOIN bought c USING (category_id)
+WHERE a.month <= b.month AND c.month BETWEEN a.month AND b.month GROUP BY ALL"""

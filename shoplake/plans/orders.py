@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.typed import clean_text, parse_day_first, quarter_label
+from shoplake.operators.dedup import first_row_per_key
+from shoplake.operators.history import state_history, state_in_drop
 from shoplake.plans.sales import order_totals
 from shoplake.plans.typed import DAY_FIRST_SQL, ShopData
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
@@ -14,9 +16,6 @@ from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 def order_history(purchase: DataFrame) -> DataFrame:
     """Every state an order has had, with the drop it began in and the drop that replaced it.
 
-    A drop's last row for an order is the order's state in that drop; a drop that
-    repeats the state before it adds no row. Rows are first reduced to one per
-    order and drop, so the windows only see as many rows per order as there are drops.
     Columns: order_id, from_batch, to_batch (null for the latest), customer_id, order_date, status_of_order.
     """
     state = F.struct(
@@ -24,19 +23,23 @@ def order_history(purchase: DataFrame) -> DataFrame:
         parse_day_first("order_date").alias("order_date"),
         clean_text("status_of_order").alias("status_of_order"),
     )
-    per_drop = (
-        purchase.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "batch_no")
-        .agg(F.max(F.struct("line_no", state.alias("state")))["state"].alias("state"))
-    )
-    by_drop = Window.partitionBy("order_id").orderBy("batch_no")
-    changes = per_drop.withColumn("before", F.lag("state").over(by_drop)).where(~F.col("state").eqNullSafe(F.col("before")))
-    return changes.select(
-        "order_id",
-        F.col("batch_no").alias("from_batch"),
-        F.lead("batch_no").over(by_drop).alias("to_batch"),
-        "state.*",
+    return state_history(purchase, ["order_id"], state).select("order_id", "from_batch", "to_batch", "state.*")
+
+
+def order_state_at_delivery(purchase: DataFrame, delivery: DataFrame) -> DataFrame:
+    """What was known of each delivery's order in the drop that reported the delivery.
+
+    An order has one state in a drop, so a delivery meets at most one; later
+    corrections don't count. The state is null for orders that are missing, unknown or
+    arrive later.
+    Columns: delivery_id, order_id, batch_no, from_batch, order_date, status_of_order.
+    """
+    reported = first_row_per_key(
+        delivery.where(F.col("delivery_id").isNotNull()).select("delivery_id", "line_no", "order_id", "batch_no"), ["delivery_id"]
     )
+    states = order_history(purchase).withColumnRenamed("order_id", "known_id")
+    known = (F.col("order_id") == F.col("known_id")) & state_in_drop(F.col("batch_no"))
+    return reported.join(states, known, "left").select("delivery_id", "order_id", "batch_no", "from_batch", "order_date", "status_of_order")
 
 
 def payment_reconciliation(data: ShopData) -> DataFrame:
@@ -106,6 +109,14 @@ SELECT order_id, batch_no AS from_batch, lead(batch_no) OVER (PARTITION BY order
        customer_id, order_date, status_of_order
 FROM changes"""
 
+ORDER_STATE_AT_DELIVERY_SQL = f"""WITH history AS ({ORDER_HISTORY_SQL}), reported AS (
+  SELECT delivery_id, order_id, batch_no FROM delivery WHERE delivery_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY line_no) = 1
+)
+SELECT delivery_id, r.order_id, batch_no, from_batch, order_date, status_of_order
+FROM reported r LEFT JOIN history h ON h.order_id = r.order_id AND from_batch <= batch_no
+QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY from_batch DESC NULLS LAST) = 1"""
+
 PAYMENT_RECONCILIATION_SQL = f"""{_V},
 paid AS (
   SELECT order_id, count(*) AS payments, count(*) FILTER (WHERE payment_status = 'Processed') AS settled

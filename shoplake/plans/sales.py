@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.typed import line_revenue, present_sum, strict_sum, thousands_label
+from shoplake.functions.typed import line_revenue, present_sum, strict_sum, thousands_label, year_quarter_label
 from shoplake.operators.ranking import position_where, top_k_with_ties
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import ShopData
@@ -267,6 +267,38 @@ def city_category_sales(data: ShopData, year: int | None = None) -> DataFrame:
     )
 
 
+def sales_cube(data: ShopData) -> DataFrame:
+    """Sales of processed orders by customer city, product category and quarter, with every subtotal.
+
+    Lines are summed per order once, with and without their category, so an order
+    counts once in each row without a distinct count. The subtotals then come from
+    the few finest rows.
+    Columns: all_cities, all_categories, all_quarters (true where totalled), customer_city,
+    category_id, year_quarter, revenue, orders, lines.
+    """
+    sold = data.orders.where((F.col("status_of_order") == "Processed") & F.col("order_date").isNotNull())
+    quarter = year_quarter_label("order_year", "order_quarter").alias("year_quarter")
+    orders = sold.join(data.customers, "customer_id", "left").select("order_id", "customer_city", quarter)
+    lines = priced_lines(data.lines.join(orders, "order_id"), data.products).repartition("order_id")
+    kept = ["customer_city", "year_quarter"]
+
+    def finest(*category: str) -> DataFrame:
+        per_order = lines.groupBy("order_id", *kept, *category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("lines"))
+        return per_order.groupBy(*kept, *category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"), F.sum("lines").alias("lines"))
+
+    def subtotals(rows: DataFrame, *category: str) -> DataFrame:
+        sets = [[*cities, *category, *quarters] for cities in ([], kept[:1]) for quarters in ([], kept[1:])]
+        sums = [present_sum("revenue").cast("double").alias("revenue"), F.sum("orders").alias("orders"), F.sum("lines").alias("lines")]
+        totalled = [(F.grouping(c) == 1).alias(name) for c, name in zip(kept, ("all_cities", "all_quarters"), strict=True)]
+        return rows.groupingSets(sets, *kept, *category).agg(*totalled, *sums).withColumn("all_categories", F.lit(not category))
+
+    by_category = subtotals(finest("category_id"), "category_id")
+    together = subtotals(finest()).where(F.col("lines").isNotNull())
+    return by_category.unionByName(together, allowMissingColumns=True).select(
+        "all_cities", "all_categories", "all_quarters", "customer_city", "category_id", "year_quarter", "revenue", "orders", "lines"
+    )
+
+
 def city_median_order_value(data: ShopData, year: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Approximate median order_sale of a year's current orders per customer city.
 
@@ -391,6 +423,18 @@ FROM current_t c JOIN lines_t l USING (order_id) LEFT JOIN products_t p USING (p
 LEFT JOIN customers_t cu ON cu.customer_id = c.customer_id
 GROUP BY cu.customer_city, p.category_id"""
 
+SALES_CUBE_SQL = f"""{_V}
+SELECT grouping(customer_city) = 1 AS all_cities, grouping(category_id) = 1 AS all_categories, grouping(year_quarter) = 1 AS all_quarters,
+       customer_city, category_id, year_quarter,
+       CAST(coalesce(sum(CAST(quantity * product_price AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue,
+       count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM (
+  SELECT l.*, p.category_id, p.product_price, cu.customer_city, year(order_date) || '-Q' || quarter(order_date) AS year_quarter
+  FROM lines_t l JOIN orders_t o USING (order_id) LEFT JOIN products_t p USING (product_id) LEFT JOIN customers_t cu USING (customer_id)
+  WHERE status_of_order = 'Processed' AND order_date IS NOT NULL
+)
+GROUP BY CUBE (customer_city, category_id, year_quarter)"""
+
 DELIVERY_FULFILLMENT_DAYS_SQL = f"""{_V}
 SELECT d.delivery_id, d.order_id, o.order_date, d.delivered_date,
        CAST(date_diff('day', o.order_date, d.delivered_date) AS INT) AS fulfillment_days

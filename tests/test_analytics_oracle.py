@@ -11,8 +11,9 @@ import math
 import pytest
 
 from shoplake import jobs
-from shoplake.plans import customers, orders, products, sales
-from tests.oracle import assert_same_rows
+from shoplake.plans import corrections, customers, orders, products, sales, visits
+from shoplake.sources.feed import FEED_TABLES
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (jobs.latest_year, sales.LATEST_YEAR_SQL),
@@ -46,7 +47,12 @@ CASES = [
     (jobs.cumulative_customers, customers.CUMULATIVE_CUSTOMERS_SQL),
     (jobs.cumulative_customers_text_order, customers.CUMULATIVE_CUSTOMERS_TEXT_ORDER_SQL),
     (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (jobs.second_order_time, customers.SECOND_ORDER_TIME_SQL),
+    (jobs.sales_cube, sales.SALES_CUBE_SQL),
+    (jobs.visits, visits.VISITS_SQL),
     (jobs.order_history, orders.ORDER_HISTORY_SQL),
+    (jobs.order_state_at_delivery, orders.ORDER_STATE_AT_DELIVERY_SQL),
+    (jobs.revenue_corrections, corrections.REVENUE_CORRECTIONS_SQL),
     (jobs.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL),
     (jobs.delivery_on_time_rate, orders.DELIVERY_ON_TIME_RATE_SQL),
     (jobs.advert_sales_lift, products.ADVERT_SALES_LIFT_SQL),
@@ -55,21 +61,22 @@ CASES = [
 ]
 
 
+TABLES = (*FEED_TABLES, "events")
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_regular_tables(spark, feed, job, sql):
-    assert_same_rows(job(spark, feed), feed, sql)
+    assert_same_rows(job(spark, feed), feed, sql, TABLES)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_feed, job, sql):
-    assert_same_rows(job(spark, odd_feed), odd_feed, sql)
+    assert_same_rows(job(spark, odd_feed), odd_feed, sql, TABLES)
 
 
 @pytest.mark.parametrize("which", ["feed", "odd_feed"])
 def test_median_rank_within_one_percent(spark, request, which):
     feed_dir = request.getfixturevalue(which)
-    from tests.oracle import duckdb_rows
-
     _, rows = duckdb_rows(feed_dir, sales.CITY_ORDER_SALES_SQL)
     per_city: dict = {}
     for city, sale in rows:
@@ -87,3 +94,12 @@ def test_median_rank_within_one_percent(spark, request, which):
         assert ranks, f"{m} is not one of the city's order totals"
         allowed = max(1, 0.01 * n)
         assert min(abs(r - n / 2) for r in ranks) <= allowed + 0.5
+
+
+@pytest.mark.parametrize("which", ["feed", "odd_feed"])
+def test_buyers_within_five_percent(spark, request, which):
+    feed_dir = request.getfixturevalue(which)
+    expected = {row[:3]: row[3] for row in duckdb_rows(feed_dir, customers.BUYERS_BY_PERIOD_SQL)[1]}
+    found = {tuple(r)[:3]: r["buyers"] for r in jobs.buyers_by_period(spark, feed_dir).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(n - expected[span]) <= max(1, 0.05 * expected[span]) for span, n in found.items())
