@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import keys
-from shoplake.plans import audits, corrections, customers, feed_checks, load, orders, products, report, sales
+from shoplake.plans import audits, baskets, corrections, customers, feed_checks, load, orders, products, report, sales
 from shoplake.plans import visits as visit_plans
 from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
@@ -149,6 +149,16 @@ def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
     return products.products_bought_together(_feed(spark, feed_dir, "order_line"))
 
 
+def product_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All sets of products that a thousandth of all orders contain."""
+    return baskets.product_sets(_feed(spark, feed_dir, "order_line"))
+
+
+def central_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How central each product is in what customers buy together."""
+    return baskets.central_products(_feed(spark, feed_dir, "order_line"))
+
+
 def category_tree_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Latest-year sales per category with all categories below it."""
     return products.category_tree_sales(_data(spark, feed_dir))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.typed import clean_text, line_revenue, parse_count, parse_day_first, parse_number
 from shoplake.operators.history import state_history
-from shoplake.plans.typed import _COUNT_SQL, _NUMBER_SQL, DAY_FIRST_SQL
+from shoplake.plans.typed import COUNT_SQL, NUMBER_SQL, DAY_FIRST_SQL
 
 NEVER = (1 << 31) - 1
 STORED = "order_date date, revenue decimal(38,6), change decimal(38,6), batch_no int"
@@ -100,11 +100,11 @@ REVENUE_CORRECTIONS_SQL = f"""WITH drops AS (
   FROM purchase JOIN drops ON batch_no <= b WHERE order_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY b, order_id ORDER BY batch_no DESC, line_no DESC) = 1
 ), l AS (
-  SELECT b, order_id, product_id, {_COUNT_SQL.format(c='quantity')} AS quantity
+  SELECT b, order_id, product_id, {COUNT_SQL.format(c='quantity')} AS quantity
   FROM order_line JOIN drops ON batch_no <= b WHERE order_id IS NOT NULL AND product_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY b, order_id, product_id ORDER BY batch_no DESC, line_no DESC) = 1
 ), p AS (
-  SELECT b, product_id, {_NUMBER_SQL.format(c='product_price')} AS price
+  SELECT b, product_id, {NUMBER_SQL.format(c='product_price')} AS price
   FROM product JOIN drops ON batch_no <= b WHERE product_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY b, product_id ORDER BY batch_no DESC, line_no DESC) = 1
 ), daily AS (

@@ -152,8 +152,8 @@ def second_order_time(data: ShopData) -> DataFrame:
     orders = data.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     dates = orders.groupBy("customer_id").agg(F.array_sort(F.collect_set("order_date")).alias("dates"))
     first, second = (F.get("dates", F.lit(n)) for n in (0, 1))
-    latest = orders.agg(F.max("order_date").alias("latest"))
-    followed = dates.crossJoin(F.broadcast(latest)).groupBy(F.datediff(F.coalesce(second, "latest"), first).alias("days"))
+    latest = F.lit(orders.agg(F.max("order_date")).first()[0]).cast("date")
+    followed = dates.groupBy(F.datediff(F.coalesce(second, latest), first).alias("days"))
     counts = followed.agg(F.count(second).alias("returned"), F.count("*").alias("customers"))
     at_least = Window.orderBy(F.desc("days"))
     returns = counts.withColumn("waiting", F.sum("customers").over(at_least)).where("returned > 0")

@@ -265,13 +265,13 @@ DAY_FIRST_SQL = (
     "CASE WHEN regexp_matches(trim({c}), '^[0-9]{{1,2}}[/.-][0-9]{{1,2}}[/.-][0-9]{{4}}$') "
     "THEN CAST(try_strptime(regexp_replace(trim({c}), '[.-]', '/', 'g'), '%d/%m/%Y') AS DATE) END"
 )
-_YEAR_FIRST_SQL = (
+YEAR_FIRST_SQL = (
     "CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}[/-][0-9]{{1,2}}[/-][0-9]{{1,2}}$') "
     "THEN CAST(try_strptime(regexp_replace(trim({c}), '/', '-', 'g'), '%Y-%m-%d') AS DATE) END"
 )
 _TEXT_SQL = "CASE WHEN trim({c}) IN ('', 'NA') THEN NULL ELSE trim({c}) END"
-_NUMBER_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+([.][0-9]+)?$') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
-_COUNT_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+$') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+NUMBER_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+([.][0-9]+)?$') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+COUNT_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+$') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 
 TYPED_FEED_VIEWS_SQL = f"""
 WITH
@@ -282,13 +282,13 @@ orders_t AS (
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1
 ),
 lines_t AS (
-  SELECT order_id, product_id, {_COUNT_SQL.format(c='quantity')} AS quantity
+  SELECT order_id, product_id, {COUNT_SQL.format(c='quantity')} AS quantity
   FROM order_line WHERE order_id IS NOT NULL AND product_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY line_no) = 1
 ),
 products_t AS (
-  SELECT product_id, supplier_id, category_id, {_NUMBER_SQL.format(c='product_price')} AS product_price,
-         {_NUMBER_SQL.format(c='rating')} AS rating
+  SELECT product_id, supplier_id, category_id, {NUMBER_SQL.format(c='product_price')} AS product_price,
+         {NUMBER_SQL.format(c='rating')} AS rating
   FROM product WHERE product_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY line_no) = 1
 ),
@@ -305,10 +305,10 @@ categories_t AS (
 ),
 deliveries_t AS (
   SELECT delivery_id, order_id, {_TEXT_SQL.format(c='delivery_type')} AS delivery_type,
-         {_YEAR_FIRST_SQL.format(c='dispatched_date')} AS dispatched_date,
-         {_YEAR_FIRST_SQL.format(c='delivered_date')} AS delivered_date,
+         {YEAR_FIRST_SQL.format(c='dispatched_date')} AS dispatched_date,
+         {YEAR_FIRST_SQL.format(c='delivered_date')} AS delivered_date,
          {_TEXT_SQL.format(c='delivery_status')} AS delivery_status,
-         {_NUMBER_SQL.format(c='delivery_cost')} AS delivery_cost
+         {NUMBER_SQL.format(c='delivery_cost')} AS delivery_cost
   FROM delivery WHERE delivery_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY line_no) = 1
 ),
@@ -318,8 +318,8 @@ payments_t AS (
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1
 ),
 adverts_t AS (
-  SELECT ad_id, product_id, {_YEAR_FIRST_SQL.format(c='ad_start_date')} AS ad_start_date,
-         {_YEAR_FIRST_SQL.format(c='ad_end_date')} AS ad_end_date
+  SELECT ad_id, product_id, {YEAR_FIRST_SQL.format(c='ad_start_date')} AS ad_start_date,
+         {YEAR_FIRST_SQL.format(c='ad_end_date')} AS ad_end_date
   FROM advert WHERE ad_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY line_no) = 1
 ),
