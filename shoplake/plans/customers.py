@@ -97,10 +97,11 @@ def quarterly_growth(cohorts: DataFrame) -> DataFrame:
     return running_growth(per_q)
 
 
-def running_growth(per_q: DataFrame) -> DataFrame:
-    """Labels per-quarter counts (``year``, ``_q``, ``cust_quarter``) and adds the running total."""
-    w = Window.orderBy("year", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def running_growth(per_q: DataFrame, *within: str) -> DataFrame:
+    """Labels per-quarter counts (``year``, ``_q``, ``cust_quarter``) and adds the running total, one for each value of ``within``."""
+    w = Window.partitionBy(*within).orderBy("year", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_q.select(
+        *within,
         F.col("year").cast("int").alias("year"),
         F.concat(F.lit("Q"), F.col("_q")).alias("quarter"),
         "cust_quarter",
