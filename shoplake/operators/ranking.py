@@ -35,7 +35,7 @@ def position_where(df: DataFrame, eligible: Column, order_cols: list[Column], na
 
 
 def global_position(df: DataFrame, order_cols: list[Column], name: str = "position", num_partitions: int | None = None) -> DataFrame:
-    """Adds ``name``: the 1-based position of each row in ``order_cols`` order.
+    """Adds ``name``: the 1-based position of each row in ``order_cols`` order, a 64-bit number.
 
     Rows tied on every sort column get distinct, arbitrary positions, so give a
     total order when positions must be repeatable. The range-partitioned rows
@@ -52,14 +52,9 @@ def global_position(df: DataFrame, order_cols: list[Column], name: str = "positi
         .checkpoint(eager=True)
     )
     counts = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    if not offsets:
-        return ordered.withColumn(name, F.lit(None).cast("int")).drop("_pid", "_mid")
-    offset_map = F.create_map(*itertools.chain.from_iterable((F.lit(p), F.lit(o)) for p, o in offsets))
+    ahead = [(pid, total - count) for (pid, count), total in zip(counts, itertools.accumulate(n for _, n in counts))]
+    offsets = spark.createDataFrame(ahead, "_pid int, _ahead long")
     # monotonically_increasing_id is (partition index << 33) + row index within the partition.
     index_in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    pos = (F.element_at(offset_map, F.col("_pid")) + index_in_partition + 1).cast("int")
-    return ordered.withColumn(name, pos).drop("_pid", "_mid")
+    placed = ordered.join(offsets, "_pid").withColumn(name, F.col("_ahead") + index_in_partition + 1)
+    return placed.drop("_pid", "_mid", "_ahead")

@@ -52,7 +52,7 @@ def customer_cohorts(data: ShopData, text_order: bool = False) -> DataFrame:
     """Cohorts with ``position``: their 1-based rank by the three keys ascending, nulls last."""
     counts = cohort_counts(data, text_order)
     return global_position(counts, [F.asc_nulls_last(c) for c in COHORT_KEYS]).select(
-        *COHORT_KEYS, "new_customers", "position"
+        *COHORT_KEYS, "new_customers", F.col("position").cast("int").alias("position")
     )
 
 
