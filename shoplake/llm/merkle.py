@@ -1,18 +1,21 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
 A text is cut after each line break, after each sentence that a space follows,
-and after each full-width sentence mark. What is then still long, such as code or
-logs in one line, is cut where its letters say so: equal stretches are cut alike
-wherever they stand. Every such paragraph has a hash, every section of a fixed number of
-paragraphs hashes theirs, and the root hashes the sections. Equal roots mean
-equal texts; where roots differ, the differing sections and paragraphs show
-where the texts do.
+and after each full-width sentence mark. What is then still long is cut where its words
+say so, and what has no spaces, such as code or logs in one line, where its letters do:
+equal stretches are cut alike wherever they stand. Every such paragraph has a hash. A
+section ends after a paragraph whose hash is divisible by ``SECTION_SIZE``, so text put in
+or taken out leaves all other sections as they are. A section hashes its paragraphs, and
+the root hashes the sections. Equal roots mean equal texts; where roots differ, the
+differing sections and paragraphs show where the texts do.
 
 Everything is a DataFrame expression: no text leaves the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +28,22 @@ SECTION_SIZE = 16
 def tree(text: Column) -> Column:
     """The struct of root, sections and paragraphs of a whole text; a null text is empty and has no paragraphs."""
     cut = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END, -1), lambda p: p != "")
-    short = F.flatten(F.transform(cut, lambda p: F.when(F.length(p) > LONGEST, cut_by_content(p)).otherwise(F.array(p))))
+    short = _shortened(_shortened(cut, cut_at_words), cut_by_content)
     return F.transform(F.array(F.transform(short, lambda p: F.xxhash64(p))), _above)[0]
 
 
+def _shortened(pieces: Column, cut: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(pieces, lambda p: F.when(F.length(p) > LONGEST, cut(p)).otherwise(F.array(p))))
+
+
+def cut_at_words(paragraph: Column) -> Column:
+    """A long paragraph in pieces that begin with a word whose hash says so, one of six."""
+    words = F.split(paragraph, "(?<= )", -1)
+    marked = F.transform(words, lambda w: F.when(F.xxhash64(w) % 6 == 0, F.concat(F.lit("\n"), w)).otherwise(w))
+    # A paragraph has no line break of its own but at its end.
+    return F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"[^\n]+(?:\n\z)?|\n\z"), F.lit(0))
+
+
 def cut_by_content(paragraph: Column) -> Column:
     """A long paragraph in pieces of at most ``LONGEST`` characters.
 
@@ -54,8 +69,8 @@ def cut_by_content(paragraph: Column) -> Column:
 
 
 def _above(paragraphs: Column) -> Column:
-    starts = F.when(F.size(paragraphs) > 0, F.sequence(F.lit(1), F.size(paragraphs), F.lit(SECTION_SIZE))).otherwise(F.array().cast("array<int>"))
-    sections = F.transform(starts, lambda at: F.md5(F.array_join(F.slice(paragraphs, at, SECTION_SIZE).cast("array<string>"), ",").cast("binary")))
+    ended = F.transform(paragraphs, lambda p: F.concat(p.cast("string"), F.when(p % SECTION_SIZE == 0, ";").otherwise(",")))
+    sections = F.transform(F.filter(F.split(F.array_join(ended, ""), ";"), lambda s: s != ""), lambda s: F.md5(s.cast("binary")))
     return F.struct(F.md5(F.array_join(sections, ",").cast("binary")).alias("root"), sections.alias("sections"), paragraphs.alias("paragraphs"))
 
 
@@ -73,18 +88,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Positions (from 0) of paragraphs that differ, looking only into sections that differ."""
-    longest = F.greatest(F.size(a["paragraphs"]), F.size(b["paragraphs"]))
-    every = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)).otherwise(F.array().cast("array<int>"))
-
-    def differs(part: str, at: Column) -> Column:
-        return ~F.get(a[part], at).eqNullSafe(F.get(b[part], at))
-
-    return F.filter(every, lambda at: differs("sections", F.floor(at / SECTION_SIZE).cast("int")) & differs("paragraphs", at))
+    """Positions (from 0) in ``b`` of the paragraphs that ``a`` doesn't have."""
+    new = F.array_except(b["paragraphs"], a["paragraphs"])
+    marked = F.transform(b["paragraphs"], lambda p, at: F.when(F.array_contains(new, p), at))
+    return F.filter(marked, lambda at: at.isNotNull())
 
 
 def with_next_text(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
-    """``key``, ``text`` and the ``next_text`` in descending order of ``key``; the last row is followed by the first.
+    """``key``, ``text``, its ``tree``, ``next_text`` and ``next_tree`` in descending order of ``key``; the last row is followed by the first.
 
     Rows go to ranges of ``key`` whose borders are keys themselves. The row at
     the top of a range also visits the range above it, as the one that follows
@@ -100,11 +111,12 @@ def with_next_text(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
     above = F.when(F.array_contains(all_borders, F.col("key")), own + 1)
     around = F.when(F.col("key").eqNullSafe(F.lit(top)), F.lit(0))
     visits = F.array(*[F.struct(r.cast("int").alias("range"), F.lit(guest).alias("guest")) for r, guest in ((own, False), (above, True), (around, True))])
-    rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    visiting = rows.select("key", "text", F.explode(F.filter(visits, lambda v: v["range"].isNotNull())).alias("visit"))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.col(key).alias("key"), text.alias("text"), tree(text).alias("tree"))
+    visiting = rows.select("key", "text", "tree", F.explode(F.filter(visits, lambda v: v["range"].isNotNull())).alias("visit"))
     descending = Window.partitionBy("visit.range").orderBy("visit.guest", F.desc_nulls_last("key"), "text")
-    following = visiting.select("key", "text", "visit", F.lead("text").over(descending).alias("next_text"))
-    return following.filter("not visit.guest").select(F.col("key").alias(key), "text", "next_text")
+    following = visiting.withColumn("next", F.lead(F.struct("text", "tree")).over(descending)).filter("not visit.guest")
+    return following.select(F.col("key").alias(key), "text", "tree", F.col("next.text").alias("next_text"), F.col("next.tree").alias("next_tree"))
 
 
 def compare_with_edits(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
@@ -119,7 +131,7 @@ def compare_with_edits(docs: DataFrame, *, key: str = "doc_id") -> DataFrame:
     n_chars = F.length("text")
     third = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_text", F.lit(1), third))
-    rows = pairs.select(key, n_chars.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    rows = pairs.select(key, n_chars.cast("long").alias("n_chars"), edited.alias("edited"), F.col("tree").alias("fingerprint"), "next_tree")
     return rows.select(
-        key, "n_chars", "edited", tree(F.col("text")).alias("fingerprint"), tree(F.col("edited")).alias("edited_fingerprint"), tree(F.col("next_text")).alias("next_fingerprint")
+        key, "n_chars", "edited", "fingerprint", tree(F.col("edited")).alias("edited_fingerprint"), F.col("next_tree").alias("next_fingerprint")
     )

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from shoplake.llm.jobs import document_fingerprints
 from shoplake.llm.merkle import changed_paragraphs, compare_with_edits, cut_by_content, likeness, tree
 
 
@@ -42,6 +46,63 @@ def test_branches_locate_edits(spark):
     assert row["near"] == pytest.approx(38 / 40)
 
 
+def test_an_inserted_paragraph_changes_only_its_surroundings(spark):
+    lines = [f"line {n}\n" for n in range(200)]
+    texts = spark.createDataFrame([("".join(lines), "".join([*lines[:3], "new\n", *lines[3:]]))], "a string, b string")
+    a, b = (tree(F.col(c)) for c in "ab")
+    row = texts.select(changed_paragraphs(a, b).alias("at"), F.size(F.array_except(b["sections"], a["sections"])).alias("sections"), F.size(b["sections"]).alias("all")).first()
+    assert row["at"] == [3]
+    assert row["sections"] <= 2 < row["all"]
+
+
+def number(text):
+    return (xxhash.xxh64_intdigest(text.encode(), seed=42) + 2**63) % 2**64 - 2**63
+
+
+def plain_tree(text):
+    """Root, sections and paragraphs of a text; null if a piece without spaces is too long for this plain version."""
+    paragraphs = []
+    for paragraph in filter(None, re.split(r"(?<=\n)|(?<=[.!?] )|(?<=[。！？｡])", text)):
+        pieces = [""]
+        for word in re.split("(?<= )", paragraph) if len(paragraph) > 128 else [paragraph]:
+            if len(paragraph) > 128 and number(word) % 6 == 0:
+                pieces.append("")
+            pieces[-1] += word
+        paragraphs += filter(None, pieces)
+    if any(len(p) > 128 for p in paragraphs):
+        return None
+    hashes = [number(p) for p in paragraphs]
+    joined = "".join(f"{h};" if h % 16 == 0 else f"{h}," for h in hashes)
+    sections = [hashlib.md5(s.encode()).hexdigest() for s in joined.split(";") if s]
+    return hashlib.md5(",".join(sections).encode()).hexdigest(), sections, hashes
+
+
+def plain_likeness(a, b):
+    if a[0] == b[0]:
+        return 1.0
+    a, b = set(a[2]), set(b[2])
+    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
+
+
+def test_query_columns(spark, feed, corpus):
+    found = {r["doc_id"]: r for r in document_fingerprints(spark, feed).collect()}
+    texts, order, compared = corpus[1], sorted(corpus[1], reverse=True), 0
+    assert found.keys() == texts.keys()
+    for n, following in zip(order, order[1:] + order[:1], strict=True):
+        text, third = texts[n], len(texts[n]) // 3
+        edited = text[: len(text) - third] + texts[following][:third]
+        assert (found[n]["n_chars"], found[n]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        own, changed, after = (plain_tree(t) for t in (text, edited, texts[following]))
+        if own and changed and after:
+            compared += 1
+            hashes = ",".join(f"{h % 2**64:X}" for h in own[2])
+            assert found[n]["fingerprint"] == f"{own[0]}/{','.join(own[1])}/{hashes}"
+            assert found[n]["edited_fingerprint"].startswith(changed[0])
+            assert found[n]["near_edited"] == pytest.approx(plain_likeness(own, changed))
+            assert found[n]["near_next"] == pytest.approx(plain_likeness(own, after))
+    assert compared > 100
+
+
 def one_line(seed, letters, size):
     return "".join(random.Random(seed).choices(letters, k=size))
 
