@@ -1,9 +1,9 @@
-"""Secrets in texts, told apart by how many owners share them.
+"""Secrets in texts, told apart by how many owners and documents share them.
 
 Patterns find candidates in every text. Over the whole corpus, each candidate's
 hash is then counted by distinct documents and distinct owners. A credential
-that many owners publish is an example that people copy; one that a single
-owner holds looks live.
+that many owners publish, or one owner in very many documents, is an example that
+people copy; one that few documents of a single owner hold looks live.
 
 Everything is a DataFrame expression: no text leaves the JVM.
 """
@@ -63,11 +63,11 @@ def spans_of(text: Column, rank: int) -> Column:
     return F.when(text.rlike(HINTS[kind]), listed).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, *, key: str = "doc_id", owner: str = "source", example_owners: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, *, key: str = "doc_id", owner: str = "source", example_owners: int = 5, example_documents: int = 1000) -> DataFrame:
     """``key`` and all ``spans`` of every row: start, end, kind, secret_start, owners, documents and live.
 
-    A secret with fewer than ``example_owners`` owners is ``live``; others are
-    copied examples. Provider tokens are listed only if live. Null texts have no
+    A secret with fewer than ``example_owners`` owners and ``example_documents``
+    documents is ``live``; others are copied examples. Provider tokens are listed only if live. Null texts have no
     spans, a null owner counts as one owner, and repeated rows each get their
     spans but count as one document. Other columns of ``docs`` are ignored.
     """
@@ -84,9 +84,8 @@ def find_secrets(docs: DataFrame, *, key: str = "doc_id", owner: str = "source",
     held = found.groupBy(F.col("span.hash").alias("hash"), "owner", "key").agg(F.lit(1).alias("n"))
     by_owner = held.groupBy("hash", "owner").agg(F.sum("n").alias("documents"))
     owners = by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
-    span = F.struct(
-        "span.start", "span.rank", "span.end", "span.kind", "span.base", "span.secret_start", "owners", "documents", (F.col("owners") < example_owners).alias("live")
-    )
+    live = (F.col("owners") < example_owners) & (F.col("documents") < example_documents)
+    span = F.struct("span.start", "span.rank", "span.end", "span.kind", "span.base", "span.secret_start", "owners", "documents", live.alias("live"))
     rated = found.join(owners, found["span.hash"] == owners["hash"]).select("row", span.alias("span")).filter("span.base or span.live")
     listed = rated.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     return rows.select("row", "key").join(listed, "row", "left").select(F.col("key").alias(key), F.coalesce("spans", F.array()).alias("spans"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
+from shoplake.llm.jobs import document_secrets
 from shoplake.llm.secret_scan import find_secrets, redact
 
 PATTERNS = (
@@ -71,6 +73,23 @@ def test_owners_tell_examples_from_live_secrets(documents):
     assert texts[10] == "api_key=[secret] [secret]"
 
 
+def test_one_owner_with_very_many_copies(documents):
+    docs = documents([(n, f"api_key={HEX}" if n else f"api_key={HEX} {AWS}", "en", "template site") for n in range(30)])
+    spans = {r["doc_id"]: r["spans"] for r in find_secrets(docs, example_documents=30).collect()}
+    assert [(s["kind"], s["owners"], s["documents"], s["live"]) for s in spans[0]] == [("assign", 1, 30, False), ("hex", 1, 30, False), ("access", 1, 1, True)]
+
+
+def test_query_columns(spark, feed, corpus):
+    found = {r["doc_id"]: r for r in document_secrets(spark, feed).collect()}
+    assert found.keys() == corpus[1].keys()
+    for n, text in corpus[1].items():
+        base = [f"{PATTERNS[rank][0]}:{start}:{end}" for start, rank, end in plain_spans(text)]
+        r = found[n]
+        assert r["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(b.startswith(kind) for b in base) for kind, *_ in PATTERNS]
+        assert set(base) <= set(r["spans"].split(",")) | {""}
+
+
 def test_awkward_rows(awkward):
     rows = find_secrets(awkward).collect()
     assert len(rows) == awkward.count()
