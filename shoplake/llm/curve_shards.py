@@ -72,7 +72,14 @@ def curve_position(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Col
 
 
 def shard_rows(
-    docs: DataFrame, *, shards: int, dimensions: Sequence[str] = ("lang", "source", "n_chars"), bits: int = 5, key: str = "doc_id", overhead: int = 16
+    docs: DataFrame,
+    *,
+    shards: int,
+    dimensions: Sequence[str] = ("lang", "source", "n_chars"),
+    bits: int = 5,
+    key: str = "doc_id",
+    overhead: int = 16,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Cuts the curve into ``shards`` runs whose row counts differ by one at most.
 
@@ -81,6 +88,7 @@ def shard_rows(
     Rows of one cell follow their text's checksum and then ``key``, so equal texts
     lie together. A null text counts as empty and a null dimension as the lowest.
     Repeated rows each get a slot. With fewer rows than shards some stay empty.
+    ``whole_rows`` adds all columns of ``docs`` as the struct ``row``.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -90,6 +98,7 @@ def shard_rows(
         (F.octet_length(text) + overhead).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         curve_position(docs, dimensions, bits).alias("curve"),
+        *[F.struct(*docs.columns).alias("row")] * whole_rows,
     )
     order = ["curve", "text_crc32", "key"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +114,7 @@ def shard_rows(
         total += count
     ranked = ordered.join(F.broadcast(spark.createDataFrame(ahead, "part int, ahead long")), "part")
     placed = with_places(ranked.withColumn("rank", F.col("ahead") + F.col("nth")), total, shards)
-    return placed.select(F.col("key").alias(key), "size", "text_crc32", "curve", "shard", "slot")
+    return placed.select(F.col("key").alias(key), "size", "text_crc32", "curve", "shard", "slot", *["row"] * whole_rows)
 
 
 def with_places(ranked: DataFrame, total: int, shards: int) -> DataFrame:
@@ -114,9 +123,11 @@ def with_places(ranked: DataFrame, total: int, shards: int) -> DataFrame:
     return ranked.withColumn("shard", F.expr(f"cast(cast(rank as bigint) * {shards} div {max(total, 1)} as int)")).withColumn("slot", F.col("rank") - first)
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str, *, key: str = "doc_id") -> None:
-    """Writes whole rows to a folder per shard, in slot order, so each file covers a small range of every dimension."""
-    places = assigned.select(F.col(key).alias("_key"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    rows = docs.join(places, docs[key].eqNullSafe(places["_key"])).drop("_key")
-    ordered = rows.repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot").drop("_slot")
-    ordered.withColumnRenamed("_shard", "shard_no").write.partitionBy("shard_no").parquet(path)
+def write_shards(docs: DataFrame, path: str, *, shards: int, **options: object) -> None:
+    """Writes whole rows to a folder per shard, in slot order, so each file covers a small range of every dimension.
+
+    ``options`` are those of :func:`shard_rows`. Every row is written once, also where ids repeat.
+    """
+    placed = shard_rows(docs, shards=shards, whole_rows=True, **options).select("row", F.col("shard").alias("shard_no"), "slot")
+    ordered = placed.repartitionByRange("shard_no", "slot").sortWithinPartitions("shard_no", "slot")
+    ordered.select("row.*", "shard_no").write.partitionBy("shard_no").parquet(path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm.curve_shards import hilbert_index, shard_rows, with_places, write_shards
+from shoplake.llm.jobs import curve_ordered_shards
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3)])
@@ -33,6 +34,16 @@ def test_even_shards(corpus):
         assert (r["size"], r["text_crc32"]) == (len(raw) + 16, zlib.crc32(raw))
 
 
+def test_query_columns(spark, feed, corpus):
+    """Shards are runs of the rows sorted by curve, checksum and id; the curve sorts by cells whose borders are the rows' own."""
+    found = sorted(curve_ordered_shards(spark, feed).collect(), key=lambda r: (r["shard"], r["slot"]))
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in sorted(found, key=lambda r: (r["curve"], r["text_crc32"], r["doc_id"]))]
+    assert [r["shard"] for r in found] == [n * 40 // len(found) for n in range(len(found))]
+    assert {(r["law"], r["grown_shard"]) for r in found} == {("rows", None)}
+    sizes = {n: (len(t.encode()) + 16, zlib.crc32(t.encode())) for n, t in corpus[1].items()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == sizes
+
+
 @pytest.mark.parametrize("total", [60_000_000, 5_000_000_000])
 def test_places_among_very_many_rows(spark, total):
     ranks = spark.createDataFrame([(0,), (total // 40 - 1,), (total // 40 * 39,), (total - 1,)], "rank long")
@@ -55,8 +66,8 @@ def test_awkward_rows(awkward):
 
 
 def test_written_shards_hold_all_rows(documents, spark, tmp_path):
-    docs = documents([f"text {n}" for n in range(50)])
-    write_shards(docs, shard_rows(docs, shards=5), str(tmp_path / "shards"))
+    docs = documents([(n // 2, f"text {n}", "en", "web") for n in range(48)] + [(99, "twice", "en", "web")] * 2)
+    write_shards(docs, str(tmp_path / "shards"), shards=5)
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(back.drop("shard_no").collect()) == sorted(docs.collect())
     assert {r["count"] for r in back.groupBy("shard_no").count().collect()} == {10}
