@@ -39,7 +39,7 @@ def _shortened(pieces: Column, cut: Callable[[Column], Column]) -> Column:
 def cut_at_words(paragraph: Column) -> Column:
     """A long paragraph in pieces that begin with a word whose hash says so, one of six."""
     words = F.split(paragraph, "(?<= )", -1)
-    marked = F.transform(words, lambda w: F.when(F.xxhash64(w) % 6 == 0, F.concat(F.lit("\n"), w)).otherwise(w))
+    marked = F.transform(words, lambda w: F.when((w != "") & (F.xxhash64(w) % 6 == 0), F.concat(F.lit("\n"), w)).otherwise(w))
     # A paragraph has no line break of its own but at its end.
     return F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"[^\n]+(?:\n\z)?|\n\z"), F.lit(0))
 
