@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import keys
-from shoplake.plans import audits, baskets, corrections, customers, feed_checks, load, orders, products, report, sales
+from shoplake.plans import (
+    audits,
+    baskets,
+    corrections,
+    customers,
+    erasure,
+    feed_checks,
+    forecast,
+    load,
+    orders,
+    products,
+    report,
+    sales,
+    scores,
+)
 from shoplake.plans import visits as visit_plans
 from shoplake.plans.store import TableStore
 from shoplake.plans.typed import ShopData
@@ -253,6 +267,16 @@ def second_order_time(spark: SparkSession, feed_dir: str) -> DataFrame:
     return customers.second_order_time(_data(spark, feed_dir))
 
 
+def customer_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they buy."""
+    return scores.customer_scores(_data(spark, feed_dir))
+
+
+def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Units per category forecast for the last twelve months and the twelve to come."""
+    return forecast.demand_forecast(_data(spark, feed_dir))
+
+
 def buyers_by_period(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How many different customers bought from each category in any span of months."""
     return customers.buyers_by_period(_data(spark, feed_dir), new_work_dir(spark, "monthly-buyers"))
@@ -484,6 +508,13 @@ def catalog_scan(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load.catalog_scan(TableStore(spark, target))
 
 
+def erase_inactive_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Loads everything, then erases personal and card data of customers without an order for two years."""
+    store = TableStore(spark, _fresh_store(spark, "erasure"))
+    load.load_feed(spark, feed_dir, store.root)
+    return erasure.erase_inactive_customers(store)
+
+
 def incremental_batch_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The feed loaded drop by drop: rows read and accepted per table and drop."""
     return load.load_drops(spark, feed_dir, _fresh_store(spark, "load-drops"))

@@ -58,3 +58,25 @@ def global_position(df: DataFrame, order_cols: list[Column], name: str = "positi
     index_in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     placed = ordered.join(offsets, "_pid").withColumn(name, F.col("_ahead") + index_in_partition + 1)
     return placed.drop("_pid", "_mid", "_ahead")
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: list[int]) -> list:
+    """The values at the given 1-based ranks of ``column`` in ascending order; it holds no nulls.
+
+    Equal values are counted first, so a value that most rows share is one row in
+    its range. Only the values asked for and a count per range reach the driver.
+    """
+    counts = df.groupBy(F.col(column).alias("value")).count()
+    ranges = counts.repartitionByRange("value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = sorted((r["_range"], r["size"]) for r in ranges.groupBy("_range").agg(F.sum("count").alias("size")).collect())
+    ends = list(itertools.accumulate(size for _, size in sizes))
+    found = {}
+    for (number, size), end in zip(sizes, ends, strict=True):
+        inside = [rank for rank in ranks if end - size < rank <= end]
+        if inside:
+            upto = F.sum("count").over(Window.partitionBy("_range").orderBy("value")) + (end - size)
+            rows = ranges.where(F.col("_range") == number).withColumn("upto", upto)
+            hit = F.array(*map(F.lit, inside))
+            rows = rows.withColumn("ranks", F.filter(hit, lambda r: (r <= F.col("upto")) & (r > F.col("upto") - F.col("count"))))
+            found |= {rank: r["value"] for r in rows.where(F.size("ranks") > 0).collect() for rank in r["ranks"]}
+    return [found[rank] for rank in ranks]

@@ -84,7 +84,11 @@ class TableStore:
         Tables are always read with their declared schema, so an empty folder
         reads as an empty table and each load only adds ``load_no`` partitions.
         """
-        for name in [t.name for t in TABLES] + [REJECT_LOG, LOAD_LOG]:
+        self.create_folders([t.name for t in TABLES] + [REJECT_LOG, LOAD_LOG])
+
+    def create_folders(self, names: list[str]) -> None:
+        """Creates the folders that are absent."""
+        for name in names:
             p, fs = self._fs_path(name)
             if not fs.exists(p):
                 fs.mkdirs(p)
