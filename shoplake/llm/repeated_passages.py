@@ -6,6 +6,8 @@ Every string of ``length`` bytes that also starts earlier is found, in five step
    its anchor. Equal windows have equal anchors at equal places, and neighbouring
    windows mostly share one, so a text is a chain of runs: windows with one anchor.
 2. Runs meet by anchor. Of equal runs all but the earliest are repeats as a whole.
+   Anchors that a sample shows to have very many different runs are busy: theirs
+   meet by content instead, so that no task gets all runs of a busy anchor.
 3. An anchor with different runs shows texts that agree only in part, such as at
    the edges of a passage. The bytes of those runs are fetched.
 4. Their suffixes are sorted, and of equal ones all but the earliest are repeats.
@@ -102,11 +104,16 @@ def _pack(start: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> np.ndar
 
 
 CROWDED = 1 << 62  # marks places of runs whose anchor has very many different runs
+SEEN = 150  # different runs that a busy anchor shows in the sample
+MOST_BUSY = 100_000  # other anchors have less than this part of all runs
 RUN = "anchor long, content long, id long, place long"
 
 
-def find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """All runs of the texts. Of equal runs in a batch only the earliest goes on; the others are repeats, marked by a negative place."""
+def find_runs(batches: Iterator[pa.RecordBatch], length: int, busy: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All runs of the texts. Of equal runs in a batch only the earliest goes on; the others are repeats, marked by a negative place.
+
+    Runs of ``busy`` anchors are marked as crowded and get a group for each content.
+    """
     finder = RunFinder(length)
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
@@ -119,12 +126,27 @@ def find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         anchor, content, ids, place = anchor[order], content[order], ids[order], place[order]
         again = np.zeros(len(order), bool)
         again[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+        many = np.isin(anchor, busy)
+        anchor, place = np.where(many, anchor ^ content, anchor), np.where(many & ~again, place | CROWDED, place)
         anchor, place = np.where(again, ids * 0x9E3779B1, anchor), np.where(again, ~place, place)
         yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, content, ids, place))], ["anchor", "content", "id", "place"])
 
 
+def busy_anchors(rows: DataFrame, length: int, crowd: int) -> np.ndarray:
+    """Anchors with more than about ``crowd`` different runs, counted in a sample of the texts.
+
+    This only decides where runs meet. Anchors that the sample misses are compared
+    in one task each, with the same result.
+    """
+    one_in = max(crowd // SEEN, 1)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0)
+    runs = sample.mapInArrow(lambda b: find_runs(b, length, np.zeros(0, np.int64)), RUN).where("place >= 0")
+    kinds = runs.select("anchor", "content").distinct().groupBy("anchor").count().where(F.col("count") > crowd / one_in)
+    return np.array([r["anchor"] for r in kinds.orderBy(F.desc("count")).limit(MOST_BUSY).collect()], np.int64)
+
+
 def compare_runs(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
-    """Repeats (negative place), and the earliest of each kind of run whose anchor has other runs too.
+    """Repeats (negative place), and the earliest of each kind of run whose anchor has other runs too or is busy.
 
     Rows come sorted by anchor, content, id and place. An anchor with more than
     ``crowd`` kinds of runs is crowded. Up to so many rows are held back from batch
@@ -146,9 +168,10 @@ def compare_runs(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.R
             keep = int(sizes[-1]) if kinds[-1] <= crowd else 1
             held, let_go = rows[:, at[-keep:]], int(kinds[-1]) - keep
             at, kinds = at[:-keep], kinds[:-keep]
-        differs = at[kinds > 1]
+        unclear = (kinds > 1) | (rows[3, at] >= CROWDED)
+        differs = at[unclear]
         ids = np.concatenate([known[2], rows[2, ~first], rows[2, differs]])
-        places = np.concatenate([known[3], ~rows[3, ~first], rows[3, differs] | np.where(kinds[kinds > 1] > crowd, CROWDED, 0)])
+        places = np.concatenate([known[3], ~(rows[3, ~first] & ~CROWDED), rows[3, differs] | np.where(kinds[unclear] > crowd, CROWDED, 0)])
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places)], ["id", "place"])
 
 
@@ -242,7 +265,8 @@ def covered(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def repeated_places(rows: DataFrame, length: int, crowd: int) -> DataFrame:
     """``id``, ``text`` and ``places`` (repeated windows, packed; null if none) of every row; ``id`` is unique."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = rows.mapInArrow(lambda b: find_runs(b, length), RUN).repartition(parts, "anchor").sortWithinPartitions("anchor", "content", "id", "place")
+    busy = busy_anchors(rows, length, crowd)
+    runs = rows.mapInArrow(lambda b: find_runs(b, length, busy), RUN).repartition(parts, "anchor").sortWithinPartitions("anchor", "content", "id", "place")
     found = runs.mapInArrow(lambda b: compare_runs(b, crowd), "id long, place long").groupBy("id").agg(F.collect_list("place").alias("places")).checkpoint()
     texts = rows.repartition(parts, "id")
     unclear = found.select("id", F.filter("places", lambda p: p >= 0).alias("places")).filter(F.size("places") > 0)

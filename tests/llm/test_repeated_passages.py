@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplake.llm.repeated_passages import compare_runs, fetch_bytes, find_runs, remove_repeats
+from shoplake.llm.repeated_passages import busy_anchors, compare_runs, fetch_bytes, find_runs, remove_repeats
 from shoplake.llm.suffix_sort import sort_suffixes
 
 
@@ -64,12 +64,18 @@ def test_common_phrase_in_different_surroundings(documents):
     assert found_in(documents(texts), 100) == without_repeats(dict(enumerate(texts)), 100)
 
 
-def test_shared_footer_gathers_no_large_group():
-    """11,000 texts end alike, each after words of its own; no group of bytes to compare may hold them all."""
+@pytest.mark.parametrize("sampled", [True, False])
+def test_shared_footer_gathers_no_large_group(spark, sampled):
+    """11,000 texts end alike, each after words of its own; no group of runs or bytes to compare may hold them all.
+
+    Without the sample the runs meet in one group, but still not their bytes.
+    """
     footer = "".join(random.Random(5).choices("abcdefgh ", k=120))
     texts = [f"{hashlib.sha256(str(n).encode()).hexdigest()}{footer}" for n in range(11_000)]
     docs = pa.table({"id": range(len(texts)), "text": texts})
-    runs = pa.Table.from_batches(find_runs(docs.to_batches(max_chunksize=1000), 100))
+    busy = busy_anchors(spark.createDataFrame(docs), 100, 1_000) if sampled else np.zeros(0, np.int64)
+    runs = pa.Table.from_batches(find_runs(docs.to_batches(max_chunksize=1000), 100, busy))
+    assert (max(Counter(runs.column("anchor").to_pylist()).values()) <= 1_500) == sampled
     runs = runs.sort_by([(c, "ascending") for c in ("anchor", "content", "id", "place")])
     places = defaultdict(list)
     for batch in compare_runs(runs.to_batches(max_chunksize=1000), 10_000):
