@@ -25,6 +25,7 @@ from shoplake.plans import (
     report,
     sales,
     scores,
+    stock,
 )
 from shoplake.plans import visits as visit_plans
 from shoplake.plans.store import TableStore
@@ -277,6 +278,11 @@ def demand_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     return forecast.demand_forecast(_data(spark, feed_dir))
 
 
+def stock_cover(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How long each product's stock will last and how much of it to order."""
+    return stock.stock_cover(_data(spark, feed_dir), stock.product_stock(read_feed(spark, feed_dir, "product")))
+
+
 def buyers_by_period(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How many different customers bought from each category in any span of months."""
     return customers.buyers_by_period(_data(spark, feed_dir), new_work_dir(spark, "monthly-buyers"))

@@ -9,6 +9,7 @@ plus its index inside the partition.
 
 from __future__ import annotations
 
+import decimal
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,3 +81,28 @@ def values_at_ranks(df: DataFrame, column: str, ranks: list[int]) -> list:
             rows = rows.withColumn("ranks", F.filter(hit, lambda r: (r <= F.col("upto")) & (r > F.col("upto") - F.col("count"))))
             found |= {rank: r["value"] for r in rows.where(F.size("ranks") > 0).collect() for rank in r["ranks"]}
     return [found[rank] for rank in ranks]
+
+
+def values_at_shares(df: DataFrame, column: str, percents: list[int]) -> list:
+    """For each percentage, the smallest value of ``column`` that is still needed to reach it.
+
+    Values are added from the largest down until they make up that part of the sum
+    of all. ``column`` is a decimal; only positive values count, and without any
+    each result is null. As in :func:`values_at_ranks`, equal values are added
+    first, and only one sum per range and the values asked for reach the driver.
+    """
+    sums = df.where(F.col(column) > 0).groupBy(F.col(column).alias("value")).agg(F.sum(column).alias("amount"))
+    ranges = sums.repartitionByRange(F.desc("value")).withColumn("_range", F.spark_partition_id()).checkpoint()
+    amounts = sorted((r["_range"], r["amount"]) for r in ranges.groupBy("_range").agg(F.sum("amount").alias("amount")).collect())
+    found = []
+    with decimal.localcontext(prec=60, rounding=decimal.ROUND_CEILING):
+        ends = list(itertools.accumulate(amount for _, amount in amounts))
+        targets = [(ends[-1] * percent / 100).quantize(ends[-1]) for percent in percents] if ends else []
+        offsets = [end - amount for end, (_, amount) in zip(ends, amounts, strict=True)]
+    for target in targets:
+        at = next(i for i, end in enumerate(ends) if end >= target)
+        number = amounts[at][0]
+        larger = F.sum("amount").over(Window.partitionBy("_range").orderBy(F.desc("value"))) - F.col("amount")
+        inside = ranges.where(F.col("_range") == number).withColumn("larger", larger)
+        found.append(inside.where(F.col("larger") < F.lit(target) - F.lit(offsets[at])).agg(F.min("value")).first()[0])
+    return found or [None] * len(percents)

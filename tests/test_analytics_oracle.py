@@ -11,7 +11,7 @@ import math
 import pytest
 
 from shoplake import jobs
-from shoplake.plans import corrections, customers, orders, products, sales, scores, visits
+from shoplake.plans import corrections, customers, orders, products, sales, scores, stock, visits
 from shoplake.sources.feed import FEED_TABLES
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -49,6 +49,7 @@ CASES = [
     (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (jobs.second_order_time, customers.SECOND_ORDER_TIME_SQL),
     (jobs.customer_scores, scores.CUSTOMER_SCORES_SQL),
+    (jobs.stock_cover, stock.STOCK_COVER_SQL),
     (jobs.sales_cube, sales.SALES_CUBE_SQL),
     (jobs.visits, visits.VISITS_SQL),
     (jobs.order_history, orders.ORDER_HISTORY_SQL),
