@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.session import checkpoint_root
 
 DAYS = 365
+PRICE_LIMIT = 10**8  # the stored price column has eight digits before the point; longer prices are typing errors
 # Products that make the first 80 % of revenue, the next 15 % and the rest, each with the
 # normal quantile of the share of delivery periods that its stock should outlast (99, 95, 90 %).
 CLASSES = {"A": (80, 2.326), "B": (95, 1.645), "C": (100, 1.282)}
@@ -34,8 +33,8 @@ def product_demand(data: ShopData, days: int = DAYS) -> DataFrame:
     best-seller is at most ``days`` rows afterwards.
     """
     processed = data.orders.where(F.col("status_of_order") == "Processed")
-    last = processed.agg(F.max("order_date")).first()[0] or dt.date.min
-    recent = processed.where(F.col("order_date") > F.date_sub(F.lit(last), days)).select("order_id", "order_date")
+    last = processed.agg(F.max("order_date")).first()[0]
+    recent = processed.where(F.col("order_date") > F.date_sub(F.lit(last).cast("date"), days)).select("order_id", "order_date")
     daily = data.lines.where(F.col("quantity") > 0).join(recent, "order_id").groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
     units = F.col("units").cast("double")
     return daily.groupBy("product_id").agg(F.sum("units").alias("units_sold"), F.sum(units * units).alias("day_squares"))
@@ -46,7 +45,7 @@ def stock_cover(data: ShopData, stock: DataFrame, days: int = DAYS, lead_days: i
 
     ``stock`` gives the stock by product_id. A product's class says how much of the
     last ``days`` days' revenue hangs on it (see ``CLASSES``); products of equal revenue
-    share one, and those without revenue are in C. The reorder level is the demand
+    share one, and those without revenue or a possible price are in C. The reorder level is the demand
     expected in the ``lead_days`` that a delivery takes, plus a reserve for its
     variation from day to day, larger for the more important classes. At or below that
     level, units_to_order fill the stock up to it and ``cover_days`` more of demand;
@@ -54,8 +53,9 @@ def stock_cover(data: ShopData, stock: DataFrame, days: int = DAYS, lead_days: i
     stock is unknown. A negative stock, sold but not yet there, has no days left.
     """
     checkpoint_root(stock.sparkSession)
+    price = F.when(F.abs("product_price") < PRICE_LIMIT, F.col("product_price"))
     products = data.products.select("product_id", "product_price").join(stock, "product_id", "left").join(product_demand(data, days), "product_id", "left")
-    products = products.fillna(0, ["units_sold", "day_squares"]).withColumn("revenue", line_revenue("units_sold", "product_price")).checkpoint()
+    products = products.fillna(0, ["units_sold", "day_squares"]).withColumn("revenue", line_revenue("units_sold", price)).checkpoint()
     border_a, border_b = values_at_shares(products, "revenue", [CLASSES["A"][0], CLASSES["B"][0]])
     value_class = F.when(F.col("revenue") >= F.lit(border_a), "A").when(F.col("revenue") >= F.lit(border_b), "B").otherwise("C")
     reserve = F.element_at(F.create_map(*[F.lit(x) for name, (_, z) in CLASSES.items() for x in (name, z)]), F.col("value_class"))
@@ -90,7 +90,8 @@ STOCK_COVER_SQL = f"""{_V}, stock AS (
   SELECT product_id, CAST(sum(units) AS DOUBLE) AS sold, CAST(sum(units * units) AS DOUBLE) AS squares FROM daily GROUP BY product_id
 ), earned AS (
   SELECT product_id, stock, coalesce(sold, 0) AS sold, coalesce(squares, 0) AS squares,
-         coalesce(CAST(CAST(sold AS DECIMAL(17, 0)) * CAST(product_price AS DECIMAL(20, 6)) AS DECIMAL(30, 6)), 0) AS revenue
+         CASE WHEN abs(product_price) < 1e8 AND sold > 0
+              THEN CAST(CAST(sold AS DECIMAL(17, 0)) * CAST(product_price AS DECIMAL(20, 6)) AS DECIMAL(30, 6)) ELSE 0 END AS revenue
   FROM products_t JOIN stock USING (product_id) LEFT JOIN demand USING (product_id)
 ), shares AS (
   SELECT *, (SELECT coalesce(sum(m.revenue), 0) FROM earned m WHERE m.revenue > e.revenue) AS larger,
