@@ -9,7 +9,9 @@ from shoplake.functions.typed import line_revenue, present_sum
 from shoplake.plans.sales import current_orders, priced_lines
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import ShopData
-from shoplake.session import checkpoint_root
+from shoplake.session import checkpoint_root, partitions_for
+
+LINES_PER_TASK = 500_000
 
 
 def advert_sales_lift(data: ShopData) -> DataFrame:
@@ -50,13 +52,14 @@ def products_bought_together(order_line: DataFrame, n: int = 10) -> DataFrame:
     """For each product, the ``n`` products that share the most orders with it.
 
     The baskets are shuffled by order once, for the distinct lines and for both
-    sides of the join. Each pair is counted once and then read from both products.
+    sides of the join. A task gets a bounded number of lines, since their pairs take many
+    times the lines' memory. Each pair is counted once and then read from both products.
     Columns: product_id, companion_id, orders_together, position, share.
     """
     baskets = (
         order_line.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id")
-        .repartition("order_id")
+        .repartition(partitions_for(order_line, LINES_PER_TASK), "order_id")
         .distinct()
     )
     pairs = baskets.toDF("order_id", "a").join(baskets.toDF("order_id", "b"), "order_id").where("a < b")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from shoplake.operators.keys import foreign_key_flags
+from shoplake.plans import products
+from shoplake.session import partitions_for
 
 
 def physical_plan(df):
@@ -16,3 +18,15 @@ def test_rows_referring_to_a_frequent_key_are_not_sorted(spark):
     assert flagged.where("_fk_col is null").count() == 950
     assert flagged.count() == 1000
     assert "SortMergeJoin" not in physical_plan(flagged)
+
+
+def test_partitions_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark.range(0), 10) == cores
+    assert partitions_for(spark.range(1001), 10) == 101
+
+
+def test_baskets_are_paired_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "LINES_PER_TASK", 10)
+    lines = spark.range(300).selectExpr("id div 3 order_id", "id % 7 product_id")
+    assert ", 30), REPARTITION_BY_NUM" in physical_plan(products.products_bought_together(lines))
