@@ -26,6 +26,9 @@ from shoplake.functions.typed import line_revenue, present_sum, strict_sum, thou
 from shoplake.operators.ranking import position_where, top_k_with_ties
 from shoplake.plans.typed import TYPED_FEED_VIEWS_SQL as _V
 from shoplake.plans.typed import ShopData
+from shoplake.session import partitions_for
+
+ORDERS_PER_TASK = 200_000
 
 
 def latest_year_frame(data: ShopData) -> DataFrame:
@@ -270,21 +273,24 @@ def city_category_sales(data: ShopData, year: int | None = None) -> DataFrame:
 def sales_cube(data: ShopData) -> DataFrame:
     """Sales of processed orders by customer city, product category and quarter, with every subtotal.
 
-    Lines are summed per order once, with and without their category, so an order
-    counts once in each row without a distinct count. The subtotals then come from
-    the few finest rows.
+    Lines are summed per order and category, then per order, so an order counts once
+    in each row without a distinct count. A task sums a bounded number of
+    orders, whose sums it holds in memory. The subtotals then come from the few finest rows.
     Columns: all_cities, all_categories, all_quarters (true where totalled), customer_city,
     category_id, year_quarter, revenue, orders, lines.
     """
     sold = data.orders.where((F.col("status_of_order") == "Processed") & F.col("order_date").isNotNull())
     quarter = year_quarter_label("order_year", "order_quarter").alias("year_quarter")
     orders = sold.join(data.customers, "customer_id", "left").select("order_id", "customer_city", quarter)
-    lines = priced_lines(data.lines.join(orders, "order_id"), data.products).repartition("order_id")
+    tasks = partitions_for(data.orders, ORDERS_PER_TASK)
+    lines = priced_lines(data.lines.join(orders, "order_id"), data.products).repartition(tasks, "order_id")
     kept = ["customer_city", "year_quarter"]
 
-    def finest(*category: str) -> DataFrame:
-        per_order = lines.groupBy("order_id", *kept, *category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("lines"))
-        return per_order.groupBy(*kept, *category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"), F.sum("lines").alias("lines"))
+    per_category = lines.groupBy("order_id", *kept, "category_id").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("lines"))
+    per_order = per_category.groupBy("order_id", *kept).agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+
+    def finest(sums: DataFrame, *category: str) -> DataFrame:
+        return sums.groupBy(*kept, *category).agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders"), F.sum("lines").alias("lines"))
 
     def subtotals(rows: DataFrame, *category: str) -> DataFrame:
         sets = [[*cities, *category, *quarters] for cities in ([], kept[:1]) for quarters in ([], kept[1:])]
@@ -292,8 +298,8 @@ def sales_cube(data: ShopData) -> DataFrame:
         totalled = [(F.grouping(c) == 1).alias(name) for c, name in zip(kept, ("all_cities", "all_quarters"), strict=True)]
         return rows.groupingSets(sets, *kept, *category).agg(*totalled, *sums).withColumn("all_categories", F.lit(not category))
 
-    by_category = subtotals(finest("category_id"), "category_id")
-    together = subtotals(finest()).where(F.col("lines").isNotNull())
+    by_category = subtotals(finest(per_category, "category_id"), "category_id")
+    together = subtotals(finest(per_order)).where(F.col("lines").isNotNull())
     return by_category.unionByName(together, allowMissingColumns=True).select(
         "all_cities", "all_categories", "all_quarters", "customer_city", "category_id", "year_quarter", "revenue", "orders", "lines"
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from shoplake.operators.keys import foreign_key_flags
-from shoplake.plans import products
+from shoplake.plans import products, sales
+from shoplake.plans.typed import ShopData
 from shoplake.session import partitions_for
 
 
@@ -30,3 +31,10 @@ def test_baskets_are_paired_in_bounded_tasks(spark, monkeypatch):
     monkeypatch.setattr(products, "LINES_PER_TASK", 10)
     lines = spark.range(300).selectExpr("id div 3 order_id", "id % 7 product_id")
     assert ", 30), REPARTITION_BY_NUM" in physical_plan(products.products_bought_together(lines))
+
+
+def test_orders_are_summed_in_bounded_tasks(spark, small_feed, monkeypatch):
+    data = ShopData.from_feed(spark, small_feed)
+    monkeypatch.setattr(sales, "ORDERS_PER_TASK", 10)
+    tasks = -(-data.orders.count() // 10)
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(sales.sales_cube(data))
