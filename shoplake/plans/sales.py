@@ -275,15 +275,18 @@ def sales_cube(data: ShopData) -> DataFrame:
 
     Lines are summed per order and category, then per order, so an order counts once
     in each row without a distinct count. A task sums a bounded number of
-    orders, whose sums it holds in memory. The subtotals then come from the few finest rows.
+    orders, whose sums it holds in memory. Customers and products are held in shares and the
+    rows stream past them, so best-sellers need no large sort. The subtotals then come from
+    the few finest rows.
     Columns: all_cities, all_categories, all_quarters (true where totalled), customer_city,
     category_id, year_quarter, revenue, orders, lines.
     """
     sold = data.orders.where((F.col("status_of_order") == "Processed") & F.col("order_date").isNotNull())
     quarter = year_quarter_label("order_year", "order_quarter").alias("year_quarter")
-    orders = sold.join(data.customers, "customer_id", "left").select("order_id", "customer_city", quarter)
+    customers, products = (rows.hint("shuffle_hash") for rows in (data.customers, data.products))
+    orders = sold.join(customers, "customer_id", "left").select("order_id", "customer_city", quarter)
     tasks = partitions_for(data.orders, ORDERS_PER_TASK)
-    lines = priced_lines(data.lines.join(orders, "order_id"), data.products).repartition(tasks, "order_id")
+    lines = priced_lines(data.lines.join(orders, "order_id"), products).repartition(tasks, "order_id")
     kept = ["customer_city", "year_quarter"]
 
     per_category = lines.groupBy("order_id", *kept, "category_id").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("lines"))

@@ -37,4 +37,6 @@ def test_orders_are_summed_in_bounded_tasks(spark, small_feed, monkeypatch):
     data = ShopData.from_feed(spark, small_feed)
     monkeypatch.setattr(sales, "ORDERS_PER_TASK", 10)
     tasks = -(-data.orders.count() // 10)
-    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(sales.sales_cube(data))
+    plan = physical_plan(sales.sales_cube(data))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert "ShuffledHashJoin [product_id" in plan
