@@ -7,8 +7,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.plans.duplicates import duplicate_customers
+from shoplake.plans.duplicates import duplicate_customers, letters_used, meeting_places
 
 ACCOUNT = "customer_id long, first_name string, last_name string, customer_street string, date_of_birth date"
 
@@ -53,3 +54,11 @@ def test_like_all_pairs(spark, crowd):
     expected = all_pairs(rows)
     assert len(expected) > 100
     assert sorted(map(tuple, duplicate_customers(spark.createDataFrame(rows, ACCOUNT), crowd).collect())) == expected
+
+
+def test_texts_are_not_copied_to_every_meeting_place(spark):
+    rows = spark.createDataFrame([(1, "ann lee", "elm rd 5", dt.date(1980, 1, 3))], "id long, name string, street string, born date")
+    rows = rows.withColumn("letters", letters_used(F.col("name"), F.col("street")))
+    for side in meeting_places(rows, 1000):
+        assert side.count() >= 9
+        assert side.dtypes == [("key", "bigint"), ("id", "bigint"), ("letters", "bigint")]
