@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.session import checkpoint_root
+from shoplake.session import checkpoint_root, partitions_for
+
+# One task of a walk holds the scores or orders that this many order lines refer to.
+LINES_PER_TASK = 1_000_000
 
 
 def baskets_of(order_line: DataFrame) -> DataFrame:
@@ -91,6 +94,16 @@ def product_sets(order_line: DataFrame, min_share: float = 0.001) -> DataFrame:
     return found.withColumn("share", F.col("orders") / F.lit(total))
 
 
+def one_step(by_product: DataFrame, by_order: DataFrame, scores: DataFrame, tasks: int) -> DataFrame:
+    """What each product gets when all give their score to their orders in equal parts, and these to their products.
+
+    The order lines are given twice, kept in ``tasks`` partitions by product and by order, and are not moved.
+    """
+    given = by_product.join(scores.hint("shuffle_hash"), "product_id").select("order_id", (F.col("score") / F.col("orders")).alias("given"))
+    per_order = given.repartition(tasks, "order_id").groupBy("order_id").agg((F.sum("given") / F.count("*")).alias("passed"))
+    return by_order.join(per_order.hint("shuffle_hash"), "order_id").groupBy("product_id").agg(F.sum("passed").alias("walked"))
+
+
 def central_products(order_line: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """How often an endless walk over shared orders visits each product, relative to the average product.
 
@@ -98,17 +111,19 @@ def central_products(order_line: DataFrame, damping: float = 0.85, tolerance: fl
     ``damping`` to any product at all. Scores solve a linear system whose steps have
     real eigenvalues between 0 and ``damping``, so the rounds are combined by Chebyshev's rule,
     which needs a fifth of them. They end when no score can be off by more than its ``tolerance``.
+    Order lines stay where they are, once by product and once by order; only scores move between the two.
     Columns: product_id, score.
     """
     checkpoint_root(order_line.sparkSession)
     edges = baskets_of(order_line).checkpoint()
     scores = edges.groupBy("product_id").agg(F.count("*").alias("orders"))
     scores = scores.select("product_id", "orders", F.lit(1.0).alias("score"), F.lit(1.0).alias("before")).checkpoint()
+    tasks = partitions_for(edges, LINES_PER_TASK)
+    by_product, by_order = (edges.repartition(tasks, c).persist() for c in ("product_id", "order_id"))
     reach = damping / (2 - damping)
     weight = 1.0
     while True:
-        per_order = edges.join(scores, "product_id").groupBy("order_id").agg((F.sum(F.col("score") / F.col("orders")) / F.count("*")).alias("passed"))
-        walked = edges.join(per_order, "order_id").groupBy("product_id").agg(F.sum("passed").alias("walked"))
+        walked = one_step(by_product, by_order, scores, tasks)
         step = 1 - damping + damping * F.col("walked")
         rounds = scores.join(walked, "product_id").withColumn("step", step).withColumn("next", (2 * F.col("step") - damping * F.col("score")) / (2 - damping))
         combined = weight * (F.col("next") - F.col("before")) + F.col("before")
@@ -117,6 +132,8 @@ def central_products(order_line: DataFrame, damping: float = 0.85, tolerance: fl
         off = F.max(F.abs(F.col("step") - F.col("score")) / F.col("orders")) / (1 - damping)
         error, least = rounds.agg(off, F.min(F.col("score") / F.col("orders"))).first()
         if error is None or error <= tolerance * (least - error):
+            by_product.unpersist()
+            by_order.unpersist()
             return rounds.select("product_id", "score")
         weight = 2 / (2 - reach**2) if weight == 1 else 1 / (1 - reach**2 * weight / 4)
         scores = rounds.select("product_id", "orders", F.col("new").alias("score"), F.col("score").alias("before"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shoplake.operators.keys import foreign_key_flags
-from shoplake.plans import products, sales
+from shoplake.plans import baskets, products, sales
 from shoplake.plans.typed import ShopData
 from shoplake.session import partitions_for
 
@@ -40,3 +42,16 @@ def test_orders_are_summed_in_bounded_tasks(spark, small_feed, monkeypatch):
     plan = physical_plan(sales.sales_cube(data))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
     assert "ShuffledHashJoin [product_id" in plan
+
+
+def test_order_lines_stay_in_place_during_a_walk(spark):
+    lines = spark.range(300).selectExpr("id div 3 order_id", "id % 7 product_id")
+    by_product, by_order = (lines.repartition(4, c).persist() for c in ("product_id", "order_id"))
+    assert by_product.count() == by_order.count() == 300  # from now on Spark knows how they are partitioned
+    scores = lines.groupBy("product_id").count().selectExpr("product_id", "count orders", "1D score")
+    walked = baskets.one_step(by_product, by_order, scores, 4)
+    plan = physical_plan(walked).splitlines()
+    scans = [n for n, node in enumerate(plan) if "InMemoryTableScan" in node]
+    assert len(scans) == 2
+    assert not any("Exchange" in node for n in scans for node in plan[n - 2 : n])
+    assert sum(r["walked"] for r in walked.collect()) == pytest.approx(7)
